@@ -278,3 +278,63 @@ SELECT * FROM (VALUES
   ('negative_amount', (SELECT count(*) FILTER (WHERE amount < 0) FROM card_transactions))
 ) AS t(check_name, rows)
 """
+
+
+# The raw JSON feed ------------------------------------------------------
+
+def card_json_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.card_feed import transactions
+
+    return transactions(read_table(spark, tables_dir, "card_json_lines"))
+
+
+def card_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.card_feed import rejects
+
+    return rejects(read_table(spark, tables_dir, "card_json_lines"))
+
+
+def card_json_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.card_feed import key_profile
+
+    return key_profile(read_table(spark, tables_dir, "card_json_lines"))
+
+
+# Reference SQL (DuckDB dialect) for the feed, over a view named card_json_lines.
+
+_FEED_OBJECTS = r"""
+WITH t AS (SELECT file_name, line_no, line, trim(line, ' ' || chr(9) || chr(10) || chr(13)) AS j FROM card_json_lines),
+v AS (SELECT *, CASE WHEN json_valid(j) AND json_type(j) = 'OBJECT' THEN j END AS o FROM t)
+"""
+
+JSON_INGEST_SQL = _FEED_OBJECTS + r"""
+SELECT file_name, line_no, json_extract_string(o, '$.user_id') AS user_id,
+       json_extract_string(o, '$.card_num') AS card_num, json_extract_string(o, '$.merchant') AS merchant,
+       json_extract_string(o, '$.category') AS category,
+       CAST(round(coalesce(TRY_CAST(json_extract_string(o, '$.amount') AS DECIMAL(38,10)),
+                           CAST(CAST(json_extract_string(o, '$.amount') AS DOUBLE) AS DECIMAL(38,10))), 2)
+            AS DECIMAL(18,2)) AS amount,
+       CAST(json_extract_string(o, '$.ts') AS BIGINT) AS ts
+FROM v
+WHERE o IS NOT NULL AND json_type(o, '$.user_id') = 'VARCHAR' AND json_type(o, '$.card_num') = 'VARCHAR'
+  AND json_type(o, '$.ts') IN ('BIGINT', 'UBIGINT')
+  AND coalesce(json_type(o, '$.merchant'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type(o, '$.category'), 'NULL') IN ('VARCHAR', 'NULL')
+  AND coalesce(json_type(o, '$.amount'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+"""
+
+JSON_REJECTS_SQL = f"""
+SELECT file_name, line_no, line FROM card_json_lines
+WHERE (file_name, line_no) NOT IN (SELECT file_name, line_no FROM ({JSON_INGEST_SQL}))
+"""
+
+JSON_SCHEMA_PROFILE_SQL = _FEED_OBJECTS + r"""
+, k AS (SELECT o, unnest(json_keys(o)) AS key_name FROM v WHERE o IS NOT NULL)
+SELECT key_name,
+       list_sort(list(DISTINCT CASE json_type(o, '$."' || key_name || '"')
+            WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+            WHEN 'DOUBLE' THEN 'fraction' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' END)) AS kinds,
+       count(*) AS lines
+FROM k GROUP BY key_name
+"""

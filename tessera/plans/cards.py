@@ -338,3 +338,5 @@ SELECT key_name,
        count(*) AS lines
 FROM k GROUP BY key_name
 """
+
+MONTHLY_JOB_SQL = USER_PROFILE_SQL.replace("FROM card_transactions", f"FROM ({JSON_INGEST_SQL})")

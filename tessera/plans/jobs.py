@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from tessera.config import run_folder
 from tessera.plans import cards, loans, marketplace, recipes
+from tessera.operators.rows import rebalance_by
 from tessera.sources import card_feed
 from tessera.sources.tables import read_table
 
 
 def _write_partition(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalance_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
 
@@ -80,7 +81,7 @@ def auto_loan(spark: SparkSession, lines: DataFrame, manifest: DataFrame, base:
     own = lines.where(F.col("file_name").startswith(source)) if source else lines
     parsed = loans.parse_lines(own, settings["delimiter"])
     status = F.when(F.col("_valid"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    (parsed.withColumn("status", status).drop("_valid")
+    (rebalance_by(parsed.withColumn("status", status).drop("_valid"), "status")
      .write.mode("overwrite").partitionBy("status").parquet(f"{base}/parsed"))
     staged = spark.read.parquet(f"{base}/parsed")
     apps = staged.where(F.col("status") == "accepted").select("file_name", "line_no", *loans.APPLICATION_FIELDS)
@@ -141,7 +142,7 @@ def marketplace_lifecycle(spark: SparkSession, actions: DataFrame, out: str, as_
 def marketplace_liquidity(spark: SparkSession, actions: DataFrame, out: str) -> DataFrame:
     """Write fact_item_liquidity partitioned by post date, then fact_liquidity from it."""
     items = marketplace.item_liquidity(actions)
-    items.write.mode("overwrite").partitionBy("post_date").parquet(f"{out}/fact_item_liquidity")
+    rebalance_by(items, "post_date").write.mode("overwrite").partitionBy("post_date").parquet(f"{out}/fact_item_liquidity")
     stored = spark.read.parquet(f"{out}/fact_item_liquidity")
     marketplace.daily_liquidity_from_items(stored).write.mode("overwrite").parquet(f"{out}/fact_liquidity")
     return spark.read.parquet(f"{out}/fact_liquidity")

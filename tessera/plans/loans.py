@@ -25,6 +25,7 @@ from tessera.config import run_folder
 from tessera.functions.periods import in_closed_dates
 from tessera.operators.aggregate import group_size_stats
 from tessera.operators.rank import peak, top_k, top_n_per_group
+from tessera.operators.rows import rows_where
 from tessera.sources.delimited import body_lines, manifest_settings, typed_fields
 from tessera.sources.tables import read_table
 
@@ -62,13 +63,13 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
 
 def applications(lines: DataFrame, delimiter: str) -> DataFrame:
     """Valid applications, one per line, repeated lines included."""
-    parsed = parse_lines(lines, delimiter)
-    return parsed.where(F.col("_valid")).select("file_name", "line_no", *APPLICATION_FIELDS)
+    return rows_where(parse_lines(lines, delimiter), "_valid", ["file_name", "line_no", *APPLICATION_FIELDS])
 
 
 def rejected_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     """Body lines that are not applications, copied exactly."""
-    return parse_lines(lines, delimiter).where(~F.col("_valid")).select("file_name", "line_no", "line")
+    flagged = parse_lines(lines, delimiter).withColumn("_reject", ~F.col("_valid"))
+    return rows_where(flagged, "_reject", ["file_name", "line_no", "line"])
 
 
 def in_range(apps: DataFrame, lo, hi) -> DataFrame:

@@ -20,6 +20,7 @@ from tessera.config import run_folder
 from tessera.functions.durations import duration_seconds
 from tessera.functions.periods import as_date
 from tessera.functions.rules import band
+from tessera.operators.rows import rebalance_by
 from tessera.sources.tables import read_table
 
 RECIPE_COLUMNS = [
@@ -106,9 +107,10 @@ def read_json_lines_inferred(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_day_layout(recipes: DataFrame, root: str) -> None:
     """Store recipes as JSON lines in ``year=/month=/day=`` folders of batch_date."""
-    (recipes.withColumns({
+    dated = recipes.withColumns({
         "year": F.year("batch_date"), "month": F.month("batch_date"), "day": F.dayofmonth("batch_date"),
-    }).write.mode("overwrite").partitionBy("year", "month", "day").json(root))
+    })
+    (rebalance_by(dated, "year", "month", "day").write.mode("overwrite").partitionBy("year", "month", "day").json(root))
 
 
 def day_folder(root: str, day: str | dt.date) -> str:

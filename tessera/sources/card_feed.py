@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.rows import rows_where
+
 CARD_COLUMNS = ["user_id", "card_num", "merchant", "category", "amount", "ts"]
 # JSON kinds reported by the key profile.
 KINDS = ["array", "boolean", "fraction", "integer", "null", "object", "string"]
@@ -23,7 +25,7 @@ def parsed(lines: DataFrame) -> DataFrame:
 
     Surrounding white space is ignored.
     """
-    text = F.regexp_replace(F.col("line"), r"^\s+|\s+$", "")
+    text = F.btrim(F.col("line"), F.lit(" \t\n\r"))
     return lines.withColumn("_v", F.try_parse_json(text))
 
 
@@ -86,18 +88,19 @@ def decode(lines: DataFrame) -> DataFrame:
 
 def transactions(lines: DataFrame) -> DataFrame:
     """Decoded transactions, one per valid line, repeated lines included."""
-    return decode(lines).where(F.col("_valid")).select("file_name", "line_no", *CARD_COLUMNS)
+    return rows_where(decode(lines), "_valid", ["file_name", "line_no", *CARD_COLUMNS])
 
 
 def rejects(lines: DataFrame) -> DataFrame:
     """Lines that do not decode to a valid transaction, copied exactly."""
-    return decode(lines).where(~F.col("_valid")).select("file_name", "line_no", "line")
+    flagged = decode(lines).withColumn("_reject", ~F.col("_valid"))
+    return rows_where(flagged, "_reject", ["file_name", "line_no", "line"])
 
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key of the object lines: the JSON kinds of its values and how many objects hold it."""
-    objects = parsed(lines).where(_is_object())
-    entries = objects.select(F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("key_name", "val"))
+    # Non-objects decode to a NULL map and explode to nothing, so no filter is needed.
+    entries = parsed(lines).select(F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("key_name", "val"))
     kinds = entries.select("key_name", _kind_of(F.schema_of_variant(F.col("val"))).alias("kind"))
     return kinds.groupBy("key_name").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("lines")

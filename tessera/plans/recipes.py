@@ -169,6 +169,19 @@ def recipes_day_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_day(spark, root, DAY)
 
 
+def recipe_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries per delivery day, one output partition each; the first day is then redone alone."""
+    from tessera.plans.incremental import read_daily_summaries, write_daily_summaries
+
+    rows = _recipes(spark, tables_dir)
+    out = run_folder(spark, "recipe_daily_batches")
+    write_daily_summaries(rows, out)
+    first = rows.agg(F.min("batch_date")).collect()[0][0]
+    if first is not None:
+        write_daily_summaries(rows.where(F.col("batch_date") == F.lit(first)), out)
+    return read_daily_summaries(spark, out)
+
+
 # Reference SQL (DuckDB dialect) over a view named recipes.
 
 _NUM = r"([0-9]+(?:[.,][0-9]+)?)"

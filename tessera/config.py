@@ -38,15 +38,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/tessera/{name}/{uuid.uuid4().hex}"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with the settings the library assumes: UTC session zone and AQE on.
 
+    ``driver_memory`` only takes effect when this call starts the JVM; in
+    local mode the driver's heap is the executors' heap.
+
     The session zone only matters for displaying instants; every date the
     library derives from epoch seconds is computed in UTC explicitly.
     """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

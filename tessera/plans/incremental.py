@@ -11,10 +11,11 @@ ever counted twice.
   batch by key (a union and one keyed aggregation, so NULL keys merge as
   keys and there is no join).
 * :class:`LiquidityTables` keeps the item and daily liquidity fact tables.
-  A batch's events land in an event table partitioned by date; only the
-  post dates the batch can change (from seven days before its earliest
-  event to its latest) are recomputed, and only their partitions of the
-  fact tables are replaced.
+  A batch's events land in its own partition of an event table, sorted by
+  date so that Parquet row-group statistics skip dates a refresh does not
+  need; only the post dates the batch can change (from seven days before
+  its earliest event to its latest) are recomputed, and only their
+  partitions of the fact tables are replaced.
 """
 
 from __future__ import annotations
@@ -175,7 +176,8 @@ class LiquidityTables:
             & F.col("item_id").isNotNull() & F.col("action_ts").isNotNull()
         ).select("item_id", "action_ts", "action_type", F.to_date("action_ts").alias("event_date"),
                  bid.alias("batch_id"))
-        self._write(relevant, self.events, "event_date", "batch_id")
+        (relevant.sortWithinPartitions("event_date", "item_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.events))
         days = batch.where(F.col("action_ts").isNotNull()).select(
             F.to_date("action_ts").alias("action_date")).distinct().withColumn("batch_id", bid)
         self._write(days, self.dates, "batch_id")

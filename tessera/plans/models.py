@@ -91,6 +91,21 @@ def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit with the training rows persisted: the optimiser passes over them many times.
+
+    Memory-and-disk storage lets executors spill rather than recompute the
+    feature plan on every iteration.
+    """
+    from pyspark import StorageLevel
+
+    rows = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def _probability(df: DataFrame, name: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
@@ -112,7 +127,7 @@ def item_liquidity_model(
     feats = item_features(actions).where(F.col("post_date") <= F.lit(last))
     train = feats.where(F.col("post_date") < F.lit(as_date(split)))
     test = feats.where(F.col("post_date") >= F.lit(as_date(split)))
-    model = _pipeline(["device", "b2c"], ITEM_NUMERIC).fit(train)
+    model = _fit(_pipeline(["device", "b2c"], ITEM_NUMERIC), train)
     scored = _probability(model.transform(test), "p_liquid")
     return model, scored.select(
         "post_date", "item_id", F.col("label").cast("int").alias("liquid"), "p_liquid",
@@ -180,7 +195,7 @@ def churn_risk_model(
     """
     train = churn_examples(actions, *train_dates)
     test = churn_examples(actions, *test_dates)
-    model = _pipeline(["segment", "device", "b2c"], USER_NUMERIC).fit(train)
+    model = _fit(_pipeline(["segment", "device", "b2c"], USER_NUMERIC), train)
     scored = _probability(model.transform(test), "p_churn")
     return model, scored.select(
         "user_id", "segment", F.col("label").cast("int").alias("churned"), "p_churn",

@@ -119,19 +119,37 @@ def first_response(
     ts: str,
     is_trigger,
     is_response,
+    trigger_by: str,
 ) -> DataFrame:
-    """Per (key, trigger instant): the earliest response time at or after it.
-
-    Returns ``key, ts, first_response`` for every distinct instant holding a
-    trigger; ``first_response`` is NULL when no response follows. Built on
-    the same minute / day / key hierarchy as :func:`response_counts`.
+    """Per distinct (key, trigger instant, ``trigger_by``): the earliest response at or after it.
+
+    Returns ``key, ts, trigger_by, first_response``; ``first_response`` is
+    NULL when no response follows. Built on the same minute / day / key
+    hierarchy as :func:`response_counts`. Rows first collapse to one per
+    (key, instant, trigger_by), responses under a NULL ``trigger_by``, so
+    the distinct triggers come out of the same aggregation; windows use a
+    range frame so every row of an instant sees that instant's responses.
+    The collapsed table feeds three levels, so it is checkpointed once to
+    the session's checkpoint folder: the source is scanned once and the
+    lineage is cut. Finer levels meet coarser ones on the keys they are
+    already partitioned by, so only the smaller side moves.
     """
-    inst = _instants(events, key, ts, is_trigger, is_response, ()).withColumn(
-        "r_here", F.when(F.col("q") > 0, F.col("t"))
+    from tessera.config import work_root
+
+    work_root(events.sparkSession)
+    base = events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & (is_trigger | is_response))
+    inst = (
+        base.groupBy(
+            F.col(key).alias("k"), F.col(ts).alias("t"), F.when(is_trigger, F.col(trigger_by)).alias("who")
+        )
+        .agg(F.count_if(is_trigger).alias("p"), F.count_if(is_response).alias("q"))
+        .withColumn("minute", F.date_trunc("minute", F.col("t")))
+        .withColumn("day", F.to_date(F.col("t")))
+        .withColumn("r_here", F.when(F.col("q") > 0, F.col("t")))
+        .checkpoint()
     )
-    w_min = Window.partitionBy("k", "minute").orderBy(F.col("t").desc()).rowsBetween(_UNB, Window.currentRow)
+    w_min = Window.partitionBy("k", "minute").orderBy(F.col("t").desc()).rangeBetween(_UNB, Window.currentRow)
     lvl1 = inst.withColumn("in_minute", F.min("r_here").over(w_min))
-    trig = lvl1.where(F.col("p") > 0).select("k", "t", "minute", "day", "in_minute")
 
     minutes = lvl1.groupBy("k", "minute", "day").agg(F.min("r_here").alias("r_min"), F.max("p").alias("p"))
     w_day = Window.partitionBy("k", "day").orderBy(F.col("minute").desc()).rowsBetween(_UNB, -1)
@@ -140,13 +158,13 @@ def first_response(
     w_key = Window.partitionBy("k").orderBy(F.col("day").desc()).rowsBetween(_UNB, -1)
     days = days.withColumn("after_day", F.min("r_day").over(w_key)).select("k", "day", "after_day")
 
-    later = (
-        minutes.where(F.col("p") > 0)
-        .select("k", "minute", "day", "after_minute")
-        .join(days, ["k", "day"], "left")
+    later = minutes.where(F.col("p") > 0).join(days, ["k", "day"], "left").select(
+        "k", "minute", F.coalesce("after_minute", "after_day").alias("later")
     )
-    return trig.join(later, ["k", "minute", "day"], "left").select(
+    trig = lvl1.where(F.col("p") > 0).select("k", "t", "minute", "who", "in_minute")
+    return trig.join(later, ["k", "minute"], "left").select(
         F.col("k").alias(key),
         F.col("t").alias(ts),
-        F.coalesce("in_minute", "after_minute", "after_day").alias("first_response"),
+        F.col("who").alias(trigger_by),
+        F.coalesce("in_minute", "later").alias("first_response"),
     )

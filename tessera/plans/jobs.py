@@ -69,16 +69,36 @@ def card_monthly(
 
 # Auto loans -----------------------------------------------------------------
 
-def auto_loan(spark: SparkSession, lines: DataFrame, manifest: DataFrame, base: str) -> DataFrame:
+def _local_form(path):
+    """A path with a leading ``file:`` scheme and repeated slashes reduced to one slash."""
+    if isinstance(path, str):
+        import re
+
+        return re.sub(r"^file:/+", "/", path)
+    return F.regexp_replace(path, r"^file:/+", "/")
+
+
+def _under(file_name, folder: str):
+    """True for file names inside ``folder`` (plain or ``file:`` paths compare alike)."""
+    return _local_form(file_name).startswith(_local_form(folder))
+
+
+def auto_loan(
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, base: str, input_relative_to: str | None = None
+) -> DataFrame:
     """Manifest-driven loan job; returns the top models written under the manifest's output location.
 
-    Only lines of files under the manifest's input location are read.
-    Lines are parsed once into ``base/parsed`` (valid and quarantined
-    together, partitioned by validity); the analyses read the valid part.
+    Only lines of files under the manifest's input location are read
+    (taken relative to ``input_relative_to`` when the line file names are
+    full paths). Lines are parsed once into ``base/parsed`` (valid and
+    quarantined together, partitioned by validity); the analyses read the
+    valid part.
     """
     settings = loans.read_settings(manifest)
     source = settings["input_location"]
-    own = lines.where(F.col("file_name").startswith(source)) if source else lines
+    if source and input_relative_to is not None:
+        source = loans.output_path(input_relative_to, source)
+    own = lines.where(_under(F.col("file_name"), source)) if source else lines
     parsed = loans.parse_lines(own, settings["delimiter"])
     status = F.when(F.col("_valid"), F.lit("accepted")).otherwise(F.lit("rejected"))
     (rebalance_by(parsed.withColumn("status", status).drop("_valid"), "status")

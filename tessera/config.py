@@ -19,8 +19,11 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for work files, from ``spark.checkpoint.dir``."""
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

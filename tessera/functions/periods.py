@@ -44,7 +44,12 @@ def utc_date_of_epoch(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(_col(c) / F.lit(86400)).cast("int"))
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal, the same whatever the session or process time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def midnight(day: str | dt.date, offset_days: int = 0) -> Column:
-    """Local midnight starting ``day + offset_days`` as a ``timestamp_ntz`` literal."""
+    """Midnight starting ``day + offset_days`` as a ``timestamp_ntz`` literal."""
     d = as_date(day) + dt.timedelta(days=offset_days)
-    return F.lit(dt.datetime(d.year, d.month, d.day))
+    return ntz(dt.datetime(d.year, d.month, d.day))

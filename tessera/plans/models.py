@@ -26,7 +26,7 @@ from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.periods import as_date
+from tessera.functions.periods import as_date, midnight, ntz
 from tessera.plans import marketplace
 from tessera.plans.marketplace import is_post, is_reply
 from tessera.sources.tables import read_table
@@ -87,7 +87,7 @@ def _pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in categorical] + numeric, outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -123,8 +123,12 @@ def item_liquidity_model(
     Returns the fitted pipeline and the scored held-out rows
     ``post_date, item_id, liquid, p_liquid, predicted``.
     """
+    from tessera.config import work_root
+
+    work_root(actions.sparkSession)
     last = as_date(observed_until) - dt.timedelta(days=HORIZON_DAYS)
-    feats = item_features(actions).where(F.col("post_date") <= F.lit(last))
+    # Training and scoring both read the features: build them once and cut the lineage.
+    feats = item_features(actions).where(F.col("post_date") <= F.lit(last)).checkpoint()
     train = feats.where(F.col("post_date") < F.lit(as_date(split)))
     test = feats.where(F.col("post_date") >= F.lit(as_date(split)))
     model = _fit(_pipeline(["device", "b2c"], ITEM_NUMERIC), train)
@@ -140,11 +144,11 @@ def user_features(actions: DataFrame, as_of: str | dt.date) -> DataFrame:
     d = as_date(as_of)
     end = dt.datetime(d.year, d.month, d.day) + dt.timedelta(days=1)
     ts = F.col("action_ts")
-    seen = actions.where(ts < F.lit(end))
+    seen = actions.where(ts < ntz(end))
 
     def recent(days: int, cond=None):
         since = end - dt.timedelta(days=days)
-        c = ts >= F.lit(since)
+        c = ts >= ntz(since)
         return F.count_if(c if cond is None else c & cond)
 
     feats = seen.groupBy("user_id").agg(
@@ -174,7 +178,7 @@ USER_NUMERIC = ["days_since_last", "days_since_first", "actions", "posts", "repl
 def churn_examples(actions: DataFrame, d1: str | dt.date, d2: str | dt.date) -> DataFrame:
     """Users active at ``d1`` with label 1 when their segment at ``d2`` is 'Lost' or 'dormant'."""
     later = marketplace.lifecycle_segments(
-        actions.where(F.col("action_ts") < F.lit(dt.datetime.combine(as_date(d2), dt.time()) + dt.timedelta(days=1))),
+        actions.where(F.col("action_ts") < midnight(d2, 1)),
         d2,
     )
     label = F.col("later").isin("Lost", "dormant").cast("double").alias("label")

@@ -18,8 +18,8 @@ DURATION_PATTERN = (
     r"^([+-])?P(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?(?:T(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?$"
 )
 
-# Seconds per unit for the groups above: week, day, hour, minute, second.
-UNIT_SECONDS = {2: 604800, 3: 86400, 4: 3600, 5: 60, 6: 1}
+# Seconds per unit letter: week, day, hour, minute, second.
+UNIT_SECONDS = {"W": 604800, "D": 86400, "H": 3600, "M": 60, "S": 1}
 
 
 def is_duration(text: Column) -> Column:
@@ -32,12 +32,17 @@ def is_duration(text: Column) -> Column:
 
 
 def duration_seconds(text: Column) -> Column:
-    """Whole seconds of an ISO-8601 duration; NULL when the text is not one."""
+    """Whole seconds of an ISO-8601 duration; NULL when the text is not one.
+
+    Once the whole text has matched :data:`DURATION_PATTERN`, every unit
+    letter occurs at most once and only as a unit, so each number is found
+    with a short pattern ending in its letter instead of the full one.
+    """
     total = F.lit(0).cast("decimal(28,9)")
-    for group, factor in UNIT_SECONDS.items():
-        part = F.regexp_extract(text, DURATION_PATTERN, group)
+    for letter, factor in UNIT_SECONDS.items():
+        part = F.regexp_extract(text, _NUM + letter, 1)
         number = F.regexp_replace(part, ",", ".").try_cast("decimal(28,9)")
         total = total + F.coalesce(number, F.lit(0).cast("decimal(28,9)")) * F.lit(factor)
     whole = total.try_cast("bigint")
-    signed = F.when(F.regexp_extract(text, DURATION_PATTERN, 1) == F.lit("-"), -whole).otherwise(whole)
+    signed = F.when(text.startswith("-"), -whole).otherwise(whole)
     return F.when(is_duration(text), signed)

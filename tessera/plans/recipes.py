@@ -20,7 +20,7 @@ from tessera.config import run_folder
 from tessera.functions.durations import duration_seconds
 from tessera.functions.periods import as_date
 from tessera.functions.rules import band
-from tessera.operators.rows import rebalance_by
+from tessera.operators.rows import rebalance_by, rows_where
 from tessera.sources.tables import read_table
 
 RECIPE_COLUMNS = [
@@ -60,7 +60,9 @@ def duration_errors(recipes: DataFrame) -> DataFrame:
     d = with_durations(recipes)
     cook_bad, prep_bad = F.col("cook_seconds").isNull(), F.col("prep_seconds").isNull()
     bad = F.when(cook_bad & prep_bad, "both").when(cook_bad, "cookTime").when(prep_bad, "prepTime")
-    return d.where(cook_bad | prep_bad).select("url", "batch_date", "cookTime", "prepTime", bad.alias("bad_field"))
+    flagged = d.select("url", "batch_date", "cookTime", "prepTime", bad.alias("bad_field"))
+    return rows_where(flagged.withColumn("_bad", F.col("bad_field").isNotNull()), "_bad",
+                      ["url", "batch_date", "cookTime", "prepTime", "bad_field"])
 
 
 def difficulty(recipes: DataFrame, bands=BANDS, inclusive: bool = True) -> DataFrame:
@@ -72,9 +74,15 @@ def difficulty(recipes: DataFrame, bands=BANDS, inclusive: bool = True) -> DataF
     ).withColumn("difficulty", band(F.col("total_minutes"), bands, ABOVE, inclusive))
 
 
+def banded_rows(banded: DataFrame, keys=()) -> DataFrame:
+    """Rows that have a band, parsing each duration once (see ``rows_where``)."""
+    flagged = banded.withColumn("_banded", F.col("difficulty").isNotNull())
+    return rows_where(flagged, "_banded", [*keys, "difficulty", "total_minutes"])
+
+
 def summarize_bands(banded: DataFrame, keys=()) -> DataFrame:
     """Mean total minutes and count per band (and ``keys``), over rows with a band."""
-    return banded.where(F.col("difficulty").isNotNull()).groupBy(*keys, "difficulty").agg(
+    return banded_rows(banded, keys).groupBy(*keys, "difficulty").agg(
         F.avg("total_minutes").alias("avg_minutes"), F.count(F.lit(1)).alias("recipes")
     )
 
@@ -86,7 +94,7 @@ def difficulty_summary(recipes: DataFrame, bands=BANDS, inclusive: bool = True)
 def total_minutes_quantiles(recipes: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of total minutes per band (mergeable sketches)."""
     q = F.percentile_approx("total_minutes", [0.5, 0.9], accuracy)
-    return difficulty(recipes).where(F.col("difficulty").isNotNull()).groupBy("difficulty").agg(
+    return banded_rows(difficulty(recipes)).groupBy("difficulty").agg(
         q.alias("q")
     ).select("difficulty", F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"))
 

@@ -30,25 +30,21 @@ def card_spend_totals(spark: SparkSession, stream: DataFrame, root: str,
 def action_counts(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Actions and distinct users per (date, exact action type).
 
-    Two running aggregations: rows per key, and rows per key after
-    streaming de-duplication on (date, type, user), whose state is the
-    set of distinct users per key.
+    One running aggregation keyed by (date, type, user) counts rows; its
+    state is the set of distinct users per (date, type), which the users
+    count needs anyway. The final roll-up sums the counts for actions and
+    counts the keys for users.
     """
     dated = stream.where(F.col("action_ts").isNotNull()).select(
         F.to_date("action_ts").alias("action_date"), "action_type", "user_id"
     )
-    actions = dated.groupBy("action_date", "action_type").agg(F.count(F.lit(1)).alias("actions"))
-    users = dated.dropDuplicates(["action_date", "action_type", "user_id"]).groupBy(
-        "action_date", "action_type"
-    ).agg(F.count(F.lit(1)).alias("users"))
-    keys = ["action_date", "action_type"]
-    a = latest(spark, run_update_query(actions, f"{root}/actions"), keys, ["actions"],
-               "action_date date, action_type string, actions bigint")
-    u = latest(spark, run_update_query(users, f"{root}/users"), keys, ["users"],
-               "action_date date, action_type string, users bigint")
-    # Both sides hold one row per (date, type); the type may be NULL, so match NULL-safely.
-    joined = a.join(u, (a.action_date == u.action_date) & a.action_type.eqNullSafe(u.action_type), "left")
-    return joined.select(a.action_date, a.action_type, a.actions, F.coalesce(u.users, F.lit(0)).alias("users"))
+    per_user = dated.groupBy("action_date", "action_type", "user_id").agg(F.count(F.lit(1)).alias("actions"))
+    keys = ["action_date", "action_type", "user_id"]
+    current = latest(spark, run_update_query(per_user, root), keys, ["actions"],
+                     "action_date date, action_type string, user_id bigint, actions bigint")
+    return current.groupBy("action_date", "action_type").agg(
+        F.sum("actions").alias("actions"), F.count(F.lit(1)).alias("users")
+    )
 
 
 def user_segments(spark: SparkSession, stream: DataFrame, root: str, as_of=marketplace.AS_OF) -> DataFrame:

@@ -209,6 +209,11 @@ class LiquidityTables:
         daily = marketplace.daily_liquidity_over_dates(dates, stored)
         self._write(daily, self.daily, "action_date")
 
+    def settled_through(self, lateness_days: int = 10) -> dt.date | None:
+        """Last post date no batch can change any more, given the lateness bound (one-row query)."""
+        last = self._read(self.dates, DATES_SCHEMA).agg(F.max("action_date")).collect()[0][0]
+        return None if last is None else last - dt.timedelta(days=HORIZON_DAYS + lateness_days)
+
     def _read(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 

@@ -65,7 +65,16 @@ def recipe_daily_summary(spark: SparkSession, stream: DataFrame, root: str) -> D
 
 
 def item_liquidity(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Item liquidity within 1 and 7 days for every posted item, maintained per micro-batch."""
+    """Item liquidity within 1 and 7 days for every posted item, maintained per micro-batch.
+
+    Each micro-batch lands its posts and replies in a date-sorted event
+    table and recomputes only the post dates it can change: seven days
+    before its earliest event through its latest. With arrivals at most L
+    days late, a post date is settled once the stream is more than 7 + L
+    days past it (:meth:`LiquidityTables.settled_through`), and no later
+    micro-batch touches it. Nothing is dropped: a row later than that
+    still refreshes its own dates.
+    """
     tables = LiquidityTables(spark, f"{root}/tables")
     run_batches(stream, f"{root}/stream", tables.apply)
     return tables.item_table()

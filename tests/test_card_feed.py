@@ -64,3 +64,4 @@ def test_key_profile_kinds(feed):
     assert got["amount"][0] == ["fraction", "null", "string"]
     assert got["channel"] == (["string"], 1)
     assert got["user_id"][0] == ["integer", "null", "string"]
+    assert all(set(kinds) <= set(card_feed.KINDS) for kinds, _ in got.values())

@@ -73,6 +73,7 @@ def test_liquidity_tables_match_one_shot(spark):
     everything = spark.createDataFrame(ACTIONS, SCHEMA)
     assert_same(rows_of(tables.item_table()), rows_of(marketplace.item_liquidity_all_items(everything)))
     assert_same(rows_of(tables.daily_table()), rows_of(marketplace.daily_liquidity_all_dates(everything)))
+    assert tables.settled_through(lateness_days=1) == dt.date(2017, 10, 1)
 
 
 def test_user_segments_upsert(spark):

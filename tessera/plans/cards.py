@@ -87,24 +87,29 @@ def report_lines(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> Dat
 def user_profile(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> DataFrame:
     """Total, distinct categories, top category and number of cards per user.
 
-    The period's rows are first combined per (user, category), which is
-    small; both the per-user roll-up and the arg-max read that, and they
-    meet in a join whose sides are already partitioned by user.
+    The period's rows are first combined per (user, category), then one
+    aggregation per user yields everything: the total, the category list,
+    the distinct cards, and the top category as the largest (sum,
+    category) struct among non-NULL categories with a non-NULL sum. Two
+    shuffles, one scan, no join.
     """
     per_cat = in_period(tx, lo, hi).groupBy("user_id", "category").agg(
         F.sum("amount").alias("amount"),
         F.collect_set("card_num").alias("cards"),
     )
+    candidate = F.when(
+        F.col("category").isNotNull() & F.col("amount").isNotNull(),
+        F.struct(F.col("amount").alias("v"), F.col("category").alias("l")),
+    )
     per_user = per_cat.groupBy("user_id").agg(
         F.sum("amount").alias("total_amount"),
         F.array_sort(F.collect_list("category")).alias("categories"),
+        F.max(candidate).alias("_top"),
         F.size(F.array_distinct(F.flatten(F.collect_list("cards")))).cast("bigint").alias("cards"),
     )
-    best = arg_max(
-        per_cat.where(F.col("category").isNotNull()), ["user_id"], "amount", "category"
-    ).select("user_id", F.col("category").alias("top_category"), F.col("amount").alias("top_amount"))
-    return per_user.join(best, "user_id", "left").select(
-        "user_id", "total_amount", "categories", "top_category", "top_amount", "cards"
+    return per_user.select(
+        "user_id", "total_amount", "categories",
+        F.col("_top.l").alias("top_category"), F.col("_top.v").alias("top_amount"), "cards",
     )
 
 

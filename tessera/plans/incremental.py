@@ -182,9 +182,9 @@ class LiquidityTables:
             F.to_date("action_ts").alias("action_date")).distinct().withColumn("batch_id", bid)
         self._write(days, self.dates, "batch_id")
 
-        # Range of dates the batch touches, from the data just written (one row).
-        span = self._read(self.dates, DATES_SCHEMA).where(F.col("batch_id") == int(batch_id)).agg(
-            F.min("action_date").alias("lo"), F.max("action_date").alias("hi")
+        # Range of dates the batch touches (one row).
+        span = batch.where(F.col("action_ts").isNotNull()).agg(
+            F.min(F.to_date("action_ts")).alias("lo"), F.max(F.to_date("action_ts")).alias("hi")
         ).collect()[0]
         if span.lo is not None:
             self._refresh(span.lo - dt.timedelta(days=HORIZON_DAYS), span.hi)
@@ -193,21 +193,29 @@ class LiquidityTables:
         return True
 
     def _refresh(self, lo: dt.date, hi: dt.date) -> None:
-        """Recompute post dates ``lo..hi`` from the stored events and replace their partitions."""
+        """Recompute post dates ``lo..hi`` from the stored events and replace their partitions.
+
+        The recomputed item rows are kept in memory (spilling to disk) while
+        both fact tables are written from them.
+        """
+        from pyspark import StorageLevel
+
         horizon_end = hi + dt.timedelta(days=HORIZON_DAYS)
         events = self._read(self.events, EVENT_SCHEMA).where(
             F.col("event_date").between(F.lit(lo), F.lit(horizon_end))
         )
         items = marketplace.item_liquidity_all_items(events).where(
             F.col("post_date").between(F.lit(lo), F.lit(hi))
-        )
-        self._write(items, self.items, "post_date")
-        dates = self._read(self.dates, DATES_SCHEMA).where(
-            F.col("action_date").between(F.lit(lo), F.lit(hi))
-        ).select("action_date").distinct()
-        stored = self._read(self.items, ITEMS_SCHEMA).where(F.col("post_date").between(F.lit(lo), F.lit(hi)))
-        daily = marketplace.daily_liquidity_over_dates(dates, stored)
-        self._write(daily, self.daily, "action_date")
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(items, self.items, "post_date")
+            dates = self._read(self.dates, DATES_SCHEMA).where(
+                F.col("action_date").between(F.lit(lo), F.lit(hi))
+            ).select("action_date").distinct()
+            daily = marketplace.daily_liquidity_over_dates(dates, items)
+            self._write(daily, self.daily, "action_date")
+        finally:
+            items.unpersist()
 
     def settled_through(self, lateness_days: int = 10) -> dt.date | None:
         """Last post date no batch can change any more, given the lateness bound (one-row query)."""

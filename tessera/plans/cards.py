@@ -299,6 +299,12 @@ def card_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejects(read_table(spark, tables_dir, "card_json_lines"))
 
 
+def card_json_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from tessera.sources.card_feed import reject_reasons
+
+    return reject_reasons(read_table(spark, tables_dir, "card_json_lines"))
+
+
 def card_json_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tessera.sources.card_feed import key_profile
 
@@ -333,6 +339,23 @@ SELECT file_name, line_no, line FROM card_json_lines
 WHERE (file_name, line_no) NOT IN (SELECT file_name, line_no FROM ({JSON_INGEST_SQL}))
 """
 
+JSON_REJECTS_BY_REASON_SQL = _FEED_OBJECTS + f"""
+, ok AS (SELECT file_name, line_no FROM ({JSON_INGEST_SQL})),
+r AS (
+  SELECT CASE WHEN regexp_full_match(line, '\\s*') THEN 'blank'
+              WHEN NOT json_valid(j) THEN 'not_json'
+              WHEN json_type(j) <> 'OBJECT' THEN 'not_object'
+              WHEN coalesce(json_type(o, '$.user_id'), 'NULL') = 'NULL'
+                OR coalesce(json_type(o, '$.card_num'), 'NULL') = 'NULL'
+                OR coalesce(json_type(o, '$.ts'), 'NULL') = 'NULL' THEN 'missing_field'
+              ELSE 'wrong_type' END AS reason
+  FROM v WHERE (file_name, line_no) NOT IN (SELECT file_name, line_no FROM ok)
+)
+SELECT k.reason, count(r.reason) AS lines
+FROM (VALUES ('blank'), ('not_json'), ('not_object'), ('missing_field'), ('wrong_type')) AS k(reason)
+LEFT JOIN r ON r.reason = k.reason GROUP BY k.reason
+"""
+
 JSON_SCHEMA_PROFILE_SQL = _FEED_OBJECTS + r"""
 , k AS (SELECT o, unnest(json_keys(o)) AS key_name FROM v WHERE o IS NOT NULL)
 SELECT key_name,

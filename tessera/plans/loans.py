@@ -25,7 +25,8 @@ from tessera.functions.periods import in_closed_dates
 from tessera.operators.aggregate import group_size_stats
 from tessera.operators.rank import peak, top_k, top_n_per_group
 from tessera.operators.rows import rows_where
-from tessera.sources.delimited import body_lines, manifest_settings, typed_fields
+from tessera.operators.aggregate import checks_to_rows
+from tessera.sources.delimited import body_lines, manifest_settings, split_fields, typed_fields
 from tessera.sources.tables import read_table
 
 APPLICATION_FIELDS = [
@@ -71,6 +72,33 @@ def rejected_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     return rows_where(flagged, "_reject", ["file_name", "line_no", "line"])
 
 
+# Why a body line is quarantined, in order of precedence.
+REJECT_REASONS = ["blank", "field_count", "malformed_date", "impossible_date"]
+
+
+def reject_reasons(lines: DataFrame, delimiter: str) -> DataFrame:
+    """Quarantined body lines counted by reason; every reason appears, zero or not.
+
+    'blank' is empty or white space only; 'field_count' any other line
+    without exactly seven fields; 'malformed_date' a request date not
+    shaped year-month-day; 'impossible_date' a well-shaped date that does
+    not exist. One aggregation, with no per-reason pass.
+    """
+    parts = split_fields(F.col("line"), delimiter)
+    date_text = F.get(parts, 5)
+    reason = (
+        F.when(F.col("line").rlike(r"^\s*$"), "blank")
+        .when(F.size(parts) != len(APPLICATION_FIELDS), "field_count")
+        .when(~date_text.rlike(DATE_SHAPE), "malformed_date")
+        .when(F.try_to_date(date_text, "y-M-d").isNull(), "impossible_date")
+    )
+    tagged = body_lines(lines).select(reason.alias("reason"))
+    wide = tagged.agg(*[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS])
+    return checks_to_rows(wide, REJECT_REASONS).withColumnRenamed("check_name", "reason").withColumnRenamed(
+        "rows", "lines"
+    )
+
+
 def in_range(apps: DataFrame, lo, hi) -> DataFrame:
     return apps.where(in_closed_dates("request_date", lo, hi))
 
@@ -179,6 +207,11 @@ def loan_lines_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected_lines(lines, read_settings(manifest)["delimiter"])
 
 
+def loan_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, manifest = _inputs(spark, tables_dir)
+    return reject_reasons(lines, read_settings(manifest)["delimiter"])
+
+
 def loan_applications_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return applications_per_customer(_apps(spark, tables_dir))
 
@@ -242,6 +275,20 @@ SELECT file_name, line_no, line FROM auto_loan_lines
 WHERE line_no > 1 AND (file_name, line_no) NOT IN (SELECT file_name, line_no FROM ({APPLICATIONS_SQL}))
 """
 
+REJECTS_BY_REASON_SQL = r"""
+WITH s AS (SELECT line, string_split(line, '|') AS f FROM auto_loan_lines WHERE line_no > 1),
+r AS (
+  SELECT CASE WHEN regexp_full_match(line, '\s*') THEN 'blank'
+              WHEN len(f) <> 7 THEN 'field_count'
+              WHEN NOT regexp_full_match(f[6], '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') THEN 'malformed_date'
+              WHEN try_strptime(f[6], '%Y-%m-%d') IS NULL THEN 'impossible_date' END AS reason
+  FROM s
+)
+SELECT k.reason, count(r.reason) AS lines
+FROM (VALUES ('blank'), ('field_count'), ('malformed_date'), ('impossible_date')) AS k(reason)
+LEFT JOIN r ON r.reason = k.reason GROUP BY k.reason
+"""
+
 MANIFEST_SQL = """
 SELECT json_extract_string(document, '$.input_path') AS input_location,
        json_extract_string(document, '$.output_path') AS output_location,

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tessera.operators.rows import rows_where
 
 CARD_COLUMNS = ["user_id", "card_num", "merchant", "category", "amount", "ts"]
+# Why a feed line is quarantined, in order of precedence.
+REJECT_REASONS = ["blank", "not_json", "not_object", "missing_field", "wrong_type"]
 # JSON kinds reported by the key profile.
 KINDS = ["array", "boolean", "fraction", "integer", "null", "object", "string"]
 
@@ -72,6 +74,15 @@ def decode(lines: DataFrame) -> DataFrame:
         & (absent_or_null["category"] | F.coalesce(s["category"] == "STRING", F.lit(False)))
         & (absent_or_null["amount"] | F.coalesce(is_number, F.lit(False)))
     )
+    required_missing = absent_or_null["user_id"] | absent_or_null["card_num"] | absent_or_null["ts"]
+    reason = (
+        F.when(valid, F.lit(None).cast("string"))
+        .when(F.col("line").rlike(r"^\s*$"), "blank")
+        .when(F.col("_v").isNull(), "not_json")
+        .when(~_is_object(), "not_object")
+        .when(required_missing, "missing_field")
+        .otherwise("wrong_type")
+    )
     v = F.col("_v")
     amount = F.round(F.try_variant_get(v, "$.amount", "decimal(38,10)"), 2).try_cast("decimal(18,2)")
     return p.select(
@@ -83,6 +94,7 @@ def decode(lines: DataFrame) -> DataFrame:
         amount.alias("amount"),
         F.try_variant_get(v, "$.ts", "bigint").alias("ts"),
         F.coalesce(valid, F.lit(False)).alias("_valid"),
+        reason.alias("_reason"),
     )
 
 
@@ -97,6 +109,20 @@ def rejects(lines: DataFrame) -> DataFrame:
     return rows_where(flagged, "_reject", ["file_name", "line_no", "line"])
 
 
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Quarantined lines counted by reason; every reason appears, zero or not.
+
+    'missing_field' is a required field (user_id, card_num, ts) absent or
+    null; 'wrong_type' any other field of the wrong JSON kind.
+    """
+    from tessera.operators.aggregate import checks_to_rows
+
+    wide = decode(lines).agg(*[F.count_if(F.col("_reason") == r).alias(r) for r in REJECT_REASONS])
+    return checks_to_rows(wide, REJECT_REASONS).withColumnRenamed("check_name", "reason").withColumnRenamed(
+        "rows", "lines"
+    )
+
+
 def key_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key of the object lines: the JSON kinds of its values and how many objects hold it."""
     # Non-objects decode to a NULL map and explode to nothing, so no filter is needed.

@@ -65,3 +65,10 @@ def test_key_profile_kinds(feed):
     assert got["channel"] == (["string"], 1)
     assert got["user_id"][0] == ["integer", "null", "string"]
     assert all(set(kinds) <= set(card_feed.KINDS) for kinds, _ in got.values())
+
+
+def test_rejects_by_reason(spark, duck, tables_dir, feed):
+    check_against_sql(cards.card_json_rejects_by_reason(spark, tables_dir), duck, cards.JSON_REJECTS_BY_REASON_SQL)
+    got = dict(rows_of(card_feed.reject_reasons(feed)))
+    assert got == {"blank": 2, "not_json": 1, "not_object": 1, "missing_field": 2, "wrong_type": 6}
+    assert sum(got.values()) == card_feed.rejects(feed).count()

@@ -104,3 +104,19 @@ def test_top_models_cut_and_ties(spark):
         "customer_location", "car_model", "to_date(d) AS request_date")
     got = rows_of(loans.top_models(df).orderBy("rank"))
     assert [r[2] for r in got] == ["Z", "A", "B", "C", "D"]
+
+
+def test_peak_month_merges_years_and_ties_to_higher_month(spark):
+    dates = ["2019-03-31", "2019-04-01", "2019-12-05", "2019-12-06", "2020-03-01", "2020-03-31", "2020-04-01"]
+    df = spark.createDataFrame([(d,) for d in dates], "d string").selectExpr("to_date(d) AS request_date")
+    assert rows_of(loans.peak_month(df)) == [(12, 2)]
+    assert rows_of(loans.peak_month(df.where("request_date > DATE '2019-12-31'"))) == [(3, 2)]
+    counts = {(r[0], r[1]): r[2] for r in rows_of(loans.monthly_counts(df, *loans.YEAR))}
+    assert counts == {(2019, 4): 1, (2019, 12): 2, (2020, 3): 2}
+    assert rows_of(loans.peak_month(df.where("request_date > DATE '2021-01-01'"))) == []
+
+
+def test_rejects_by_reason(spark, duck, tables_dir, edge_lines):
+    check_against_sql(loans.loan_rejects_by_reason(spark, tables_dir), duck, loans.REJECTS_BY_REASON_SQL)
+    got = dict(rows_of(loans.reject_reasons(edge_lines, "|")))
+    assert got == {"blank": 1, "field_count": 2, "malformed_date": 1, "impossible_date": 1}

@@ -6,10 +6,10 @@ last; a batch whose marker exists is skipped. Rerunning a half-finished
 batch therefore rewrites exactly what it wrote before, and no batch is
 ever counted twice.
 
-* :class:`VersionedTable` keeps a keyed table as one immutable version per
-  committed batch: the new version is the previous one merged with the
-  batch by key (a union and one keyed aggregation, so NULL keys merge as
-  keys and there is no join).
+* :class:`VersionedTable` keeps a keyed table as immutable versions: a
+  batch merges its rows with the current ones by key (a union and one
+  keyed aggregation, so NULL keys merge as keys and there is no join) and
+  rewrites only the partitions, such as days, that its rows fall in.
 * :class:`LiquidityTables` keeps the item and daily liquidity fact tables.
   A batch's events land in its own partition of an event table, sorted by
   date so that Parquet row-group statistics skip dates a refresh does not
@@ -40,48 +40,92 @@ DAILY_SCHEMA = (
 
 
 class CommitLog:
-    """Commit markers of finished batches under ``root/_commits``."""
+    """Commit markers of finished batches under ``root/_commits``.
+
+    A marker holds the batch id and, for partitioned tables, the partition
+    values the batch rewrote (one small row per batch).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.path = f"{root.rstrip('/')}/_commits"
 
-    def committed(self) -> list[int]:
-        """Ids of committed batches (one small row per batch)."""
+    def entries(self) -> dict[int, list[str]]:
         try:
-            rows = self.spark.read.schema("batch_id bigint").json(self.path).collect()
+            rows = self.spark.read.schema("batch_id bigint, parts array<string>").json(self.path).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
+                return {}
             raise
-        return sorted({r.batch_id for r in rows})
+        return {r.batch_id: list(r.parts or []) for r in rows}
+
+    def committed(self) -> list[int]:
+        """Ids of committed batches."""
+        return sorted(self.entries())
 
-    def commit(self, batch_id: int) -> None:
-        marker = self.spark.createDataFrame([(int(batch_id),)], "batch_id bigint")
+    def commit(self, batch_id: int, parts: list[str] | None = None) -> None:
+        marker = self.spark.createDataFrame([(int(batch_id), parts or [])], "batch_id bigint, parts array<string>")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/batch={int(batch_id)}")
 
 
 class VersionedTable:
-    """A keyed table with one immutable version per committed batch."""
+    """A keyed table kept as immutable versions written by committed batches.
+
+    Without ``partition_by``, every batch writes a whole new version. With
+    it, a batch rewrites only the partitions (for example the days) its
+    rows fall in: it writes new versions of those partitions under its own
+    folder, and readers take, per partition, the version of the latest
+    committed batch that touched it. A batch's output is written with
+    overwrite under its own id before its marker, so a replay rewrites
+    the same files and a committed batch is skipped.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, partition_by: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
         self.log = CommitLog(spark, self.root)
 
-    def current(self) -> DataFrame:
-        done = self.log.committed()
-        if not done:
+    def _paths(self, entries: dict[int, list[str]], parts: set[str] | None = None) -> list[str]:
+        if self.partition_by is None:
+            return [f"{self.root}/v={max(entries)}"] if entries else []
+        latest: dict[str, int] = {}
+        for bid in sorted(entries):
+            for part in entries[bid]:
+                latest[part] = bid
+        return [f"{self.root}/v={bid}/_part={part}" for part, bid in sorted(latest.items())
+                if parts is None or part in parts]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/v={done[-1]}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge(self, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> bool:
-        """Write version ``batch_id`` as ``merge(current)``; False when it was already committed."""
-        if batch_id in self.log.committed():
+    def current(self) -> DataFrame:
+        return self._read(self._paths(self.log.entries()))
+
+    def merge(self, batch_id: int, updates: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> bool:
+        """Commit ``merge(current, updates)`` as batch ``batch_id``; False when already committed.
+
+        With ``partition_by``, only the partitions present in ``updates``
+        are read and rewritten (their values are collected: one per day or
+        bucket the batch touches).
+        """
+        entries = self.log.entries()
+        if batch_id in entries:
             return False
-        merge(self.current()).write.mode("overwrite").parquet(f"{self.root}/v={int(batch_id)}")
-        self.log.commit(batch_id)
+        out = f"{self.root}/v={int(batch_id)}"
+        if self.partition_by is None:
+            merge(self._read(self._paths(entries)), updates).write.mode("overwrite").parquet(out)
+            self.log.commit(batch_id)
+            return True
+        key = F.col(self.partition_by).cast("string")
+        parts = sorted(r[0] for r in updates.select(key).distinct().collect() if r[0] is not None)
+        current = self._read(self._paths(entries, set(parts)))
+        merged = merge(current, updates).withColumn("_part", F.col(self.partition_by).cast("string"))
+        rebalance_by(merged, "_part").write.mode("overwrite").partitionBy("_part").parquet(out)
+        self.log.commit(batch_id, parts)
         return True
 
 
@@ -102,16 +146,21 @@ def daily_spend(tx: DataFrame) -> DataFrame:
     ).agg(F.sum("amount").cast("decimal(28,2)").alias("total_amount"), F.count(F.lit(1)).alias("transactions"))
 
 
+def daily_spend_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The daily spend table, versioned per day: a load rewrites only the days it holds."""
+    return VersionedTable(spark, root, DAILY_SPEND_SCHEMA, partition_by="day")
+
+
 def merge_daily_spend(table: VersionedTable, load: DataFrame, load_id: int) -> bool:
     """Merge one load of transactions into the daily spend table by key."""
-    def merge(current: DataFrame) -> DataFrame:
-        both = current.unionByName(daily_spend(load))
+    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
+        both = current.unionByName(updates)
         return both.groupBy(*DAILY_SPEND_KEYS).agg(
             F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
             F.sum("transactions").alias("transactions"),
         )
 
-    return table.merge(load_id, merge)
+    return table.merge(load_id, daily_spend(load), merge)
 
 
 # User lifecycle segments ----------------------------------------------------
@@ -121,13 +170,12 @@ SEGMENT_SCHEMA = "user_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz,
 
 def merge_user_segments(table: VersionedTable, batch: DataFrame, batch_id: int, as_of=marketplace.AS_OF) -> bool:
     """Upsert each user's first and last action time and segment with one batch of actions."""
-    def merge(current: DataFrame) -> DataFrame:
-        spans = marketplace.user_spans(batch)
-        both = current.select("user_id", "first_ts", "last_ts").unionByName(spans)
+    def merge(current: DataFrame, updates: DataFrame) -> DataFrame:
+        both = current.select("user_id", "first_ts", "last_ts").unionByName(updates)
         merged = both.groupBy("user_id").agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
         return merged.withColumn("user_segment", marketplace.segment_column(as_of))
 
-    return table.merge(batch_id, merge)
+    return table.merge(batch_id, marketplace.user_spans(batch), merge)
 
 
 # Recipe summaries per delivery day --------------------------------------------

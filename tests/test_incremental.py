@@ -32,7 +32,7 @@ def _loads(spark, rows, schema, cuts):
 
 
 def test_daily_spend_replay_counts_once(spark):
-    table = incremental.VersionedTable(spark, run_folder(spark, "t_daily"), incremental.DAILY_SPEND_SCHEMA)
+    table = incremental.daily_spend_table(spark, run_folder(spark, "t_daily"))
     loads = _loads(spark, CARD_ROWS, CARD_SCHEMA, [2, 4])
     applied = incremental.apply_batches(lambda rows, i: incremental.merge_daily_spend(table, rows, i),
                                         loads + [loads[1]])
@@ -104,3 +104,16 @@ def test_stream_action_counts(spark):
     df.coalesce(1).write.parquet(f"{landing}/a")
     got = reports.action_counts(spark, landing_stream(spark, landing, SCHEMA), run_folder(spark, "t_counts"))
     assert_same(rows_of(got), rows_of(marketplace.daily_action_counts(df)))
+
+
+def test_daily_spend_rewrites_only_touched_days(spark):
+    table = incremental.daily_spend_table(spark, run_folder(spark, "t_daily_days"))
+    incremental.merge_daily_spend(table, spark.createDataFrame(CARD_ROWS, CARD_SCHEMA), 0)
+    late = [("u1", "c1", "m", "food", Decimal("1.00"), 1580515200)]
+    incremental.merge_daily_spend(table, spark.createDataFrame(late, CARD_SCHEMA), 1)
+    entries = table.log.entries()
+    assert entries[1] == ["2020-02-01"]
+    assert len(entries[0]) == 4
+    got = {(r.day, r.user_id, r.category): (r.total_amount, r.transactions) for r in table.current().collect()}
+    assert got[(dt.date(2020, 2, 1), "u1", "food")] == (Decimal("21.00"), 3)
+    assert got[(dt.date(2020, 2, 3), "u2", "travel")] == (Decimal("-2.50"), 1)

@@ -28,6 +28,7 @@ def test_matches_reference_sql(spark, duck, tables_dir, run, sql, ordered):
 
 
 SCHEMA = "user_id string, card_num string, merchant string, category string, amount decimal(18,2), ts bigint"
+# Made-up transactions for the test around the period bounds.
 EDGE = [
     ("u1", "c1", "m", "food", Decimal("999"), 1580515199),
     ("u1", "c1", "m", "food", Decimal("30"), 1580515200),

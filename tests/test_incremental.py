@@ -12,6 +12,7 @@ from tessera.streaming.sources import landing_stream
 from tests.compare import assert_same, rows_of
 
 CARD_SCHEMA = "user_id string, card_num string, merchant string, category string, amount decimal(18,2), ts bigint"
+# Made-up transactions for the test.
 CARD_ROWS = [
     ("u1", "c1", "m", "food", Decimal("10.00"), 1580515200),
     ("u1", "c1", "m", "food", Decimal("10.00"), 1580515200),

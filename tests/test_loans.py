@@ -39,6 +39,7 @@ def test_parse_and_reject_cover_every_body_line(spark, tables_dir):
     assert not ok & bad and ok | bad == body
 
 
+# Made-up loan lines for the test, one per way a line can fail.
 LINES = [
     "application_id|customer_id|car_price|car_model|customer_location|request_date|loan_status",
     "A1|C1|9000|M\"x|L1|2019-04-01|approved",

@@ -118,3 +118,22 @@ def test_daily_spend_rewrites_only_touched_days(spark):
     got = {(r.day, r.user_id, r.category): (r.total_amount, r.transactions) for r in table.current().collect()}
     assert got[(dt.date(2020, 2, 1), "u1", "food")] == (Decimal("21.00"), 3)
     assert got[(dt.date(2020, 2, 3), "u2", "travel")] == (Decimal("-2.50"), 1)
+
+
+def test_changelog_compaction(spark):
+    from tessera.streaming.changelog import changelog_sink, compact, latest
+
+    path = run_folder(spark, "t_changelog") + "/changes"
+    schema = "user_id string, total bigint"
+    sink = changelog_sink(path)
+    sink(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    sink(spark.createDataFrame([("a", 5)], schema), 1)
+    assert compact(spark, path, ["user_id"], ["total"], schema) == 1
+    # A replayed micro-batch repeats its output and replaces its own partition.
+    sink(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    sink(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    sink(spark.createDataFrame([("b", 9)], schema), 3)
+    got = dict(rows_of(latest(spark, path, ["user_id"], ["total"], schema)))
+    assert got == {"a": 5, "b": 9, "c": 1}
+    assert compact(spark, path, ["user_id"], ["total"], schema) == 3
+    assert dict(rows_of(latest(spark, path, ["user_id"], ["total"], schema))) == got

@@ -9,6 +9,7 @@ is not fixed. The value is truncated toward zero to whole seconds.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +47,31 @@ def duration_seconds(text: Column) -> Column:
     whole = total.try_cast("bigint")
     signed = F.when(text.startswith("-"), -whole).otherwise(whole)
     return F.when(is_duration(text), signed)
+
+
+def normalize_durations(df, columns, suffix: str = "_seconds", strict: bool = False, parse=None):
+    """Add ``<column><suffix>`` whole seconds for each duration column of ``df``.
+
+    Unparseable text gives NULL, or with ``strict=True`` fails the job
+    naming the value; NULL input stays NULL. ``parse`` swaps in the
+    caller's own ``str -> int | None`` function, run as an Arrow-batched
+    pandas UDF (vectorised transfer, no per-row serialisation) instead of
+    the native expression.
+    """
+    if parse is not None:
+
+        @F.pandas_udf("bigint")
+        def custom(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda t: None if t is None else parse(t)).astype("Int64")
+
+    out = {}
+    for c in columns:
+        text = F.col(c)
+        seconds = custom(text) if parse is not None else duration_seconds(text)
+        if strict:
+            seconds = F.when(
+                text.isNotNull() & seconds.isNull(),
+                F.raise_error(F.concat(F.lit(f"not an ISO-8601 duration in {c}: "), text)),
+            ).otherwise(seconds)
+        out[f"{c}{suffix}"] = seconds.cast("bigint")
+    return df.withColumns(out)

@@ -66,3 +66,19 @@ def test_quantiles_within_tolerance(spark, duck, tables_dir):
     assert set(got) == {x[0] for x in exact}
     for band, p50, p90 in exact:
         assert got[band][0] == pytest.approx(p50, rel=0.05) and got[band][1] == pytest.approx(p90, rel=0.05)
+
+
+def test_normalize_durations_modes(spark):
+    from tessera.functions.durations import normalize_durations
+
+    df = spark.createDataFrame([("PT1H", "PT5M"), ("PT", None)], "a string, b string")
+    got = {r[0]: (r[2], r[3]) for r in rows_of(normalize_durations(df, ["a", "b"]))}
+    assert got == {"PT1H": (3600, 300), "PT": (None, None)}
+    with pytest.raises(Exception, match="not an ISO-8601 duration"):
+        normalize_durations(df, ["a"], strict=True).collect()
+
+    def minutes_only(text):
+        return int(text[2:-1]) * 60 if text.startswith("PT") and text.endswith("M") else None
+
+    custom = rows_of(normalize_durations(df, ["b"], parse=minutes_only).orderBy("b"))
+    assert sorted(r[2] for r in custom if r[2] is not None) == [300]

@@ -29,9 +29,19 @@ def write_delimited(df: DataFrame, folder: str, sep: str = "\t") -> None:
     df.write.mode("overwrite").options(**_options(sep)).csv(folder)
 
 
-def read_by_position(spark: SparkSession, folder: str, names: Sequence[str], types: Sequence[str], sep: str = "\t") -> DataFrame:
-    """Read headerless delimited text, naming the columns by position."""
-    schema = ", ".join(f"_c{i} {t}" for i, t in enumerate(types))
+def read_by_position(
+    spark: SparkSession, folder: str, names: Sequence[str], types: Sequence[str] | None = None, sep: str = "\t"
+) -> DataFrame:
+    """Read headerless delimited text, naming the columns by position.
+
+    With ``types`` the schema is declared (one pass, exact types). Without
+    them Spark infers the types from the files, which costs an extra pass
+    over the data; timestamps then come back as session-zone timestamps.
+    """
     opts = _options(sep)
     opts["emptyValue"] = ""
-    return spark.read.schema(schema).options(**opts).csv(folder).toDF(*names)
+    reader = spark.read.options(**opts)
+    if types is None:
+        return reader.option("inferSchema", "true").csv(folder).toDF(*names)
+    schema = ", ".join(f"_c{i} {t}" for i, t in enumerate(types))
+    return reader.schema(schema).csv(folder).toDF(*names)

@@ -37,7 +37,8 @@ def anchors(text: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tup
     """
     starts = len(text) - length + 1
     if starts <= 0:
-        return (np.zeros(0, np.int64),) * 4
+        none = np.zeros(0, np.int64)
+        return none, none.view(np.uint64), none, none
     hashes, size = mixed(text.astype(np.uint64) + np.uint64(1)), 1
     while size < anchor:
         hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + (hashes[size:] ^ hashes[size:] >> np.uint64(29))
@@ -96,7 +97,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in batches:
             found = [anchors(np.frombuffer(text.encode(), np.uint8), length)[1] for text in batch["text"]]
             owner = np.repeat(batch["text_id"].to_numpy(np.int64).astype(np.uint32), [len(h) for h in found])
-            hashes = np.concatenate([*found, np.zeros(0, np.uint64)]).astype(np.uint64)
+            hashes = np.concatenate([*found, np.zeros(0, np.uint64)])
             shard = (hashes % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(buckets + 1))
@@ -132,7 +133,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         for key, text_id, text in sorted(zip(keys, once["text_id"].tolist(), once["text"], strict=True)):
             raw = text.encode()
             at, hashes, first, last = anchors(np.frombuffer(raw, np.uint8), length)
-            mine = np.uint64((text_id & 0xFFFFFFFF) << 32) | hashes.astype(np.uint64) >> np.uint64(32)
+            mine = np.uint64((text_id & 0xFFFFFFFF) << 32) | hashes >> np.uint64(32)
             place = np.minimum(np.searchsorted(pairs, mine), max(len(pairs) - 1, 0))
             live = np.flatnonzero(pairs[place] == mine) if len(pairs) else []
             for a, start, end in zip(at[live].tolist(), first[live].tolist(), last[live].tolist(), strict=True):

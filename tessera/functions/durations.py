@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _NUM = r"([0-9]+(?:[.,][0-9]+)?)"
 # Anchored pattern with capture groups 1 sign, 2 weeks, 3 days, 4 hours, 5 minutes, 6 seconds.
 DURATION_PATTERN = (
-    r"^([+-])?P(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?(?:T(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?$"
+    r"^([+-])?P(?:" + _NUM + r"W)?(?:" + _NUM + r"D)?(?:T(?:" + _NUM + r"H)?(?:" + _NUM + r"M)?(?:" + _NUM + r"S)?)?\z"
 )
 
 # Seconds per unit letter: week, day, hour, minute, second.
@@ -39,11 +39,12 @@ def duration_seconds(text: Column) -> Column:
     letter occurs at most once and only as a unit, so each number is found
     with a short pattern ending in its letter instead of the full one.
     """
-    total = F.lit(0).cast("decimal(28,9)")
+    total = F.lit(0).cast("decimal(22,9)")
     for letter, factor in UNIT_SECONDS.items():
         part = F.regexp_extract(text, _NUM + letter, 1)
-        number = F.regexp_replace(part, ",", ".").try_cast("decimal(28,9)")
-        total = total + F.coalesce(number, F.lit(0).cast("decimal(28,9)")) * F.lit(factor)
+        # Digits past the ninth of a fraction are cut off: a cast would round them.
+        number = F.regexp_replace(F.regexp_replace(part, ",", "."), r"(\.[0-9]{9})[0-9]+", "$1").try_cast("decimal(22,9)")
+        total = total + F.when(part == "", F.lit(0).cast("decimal(22,9)")).otherwise(number) * F.lit(factor)
     whole = total.try_cast("bigint")
     signed = F.when(text.startswith("-"), -whole).otherwise(whole)
     return F.when(is_duration(text), signed)

@@ -68,12 +68,6 @@ def group_size_stats(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """One row, ``repeated``: rows minus distinct rows over all columns, NULLs equal."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("repeated"))
-
-
 def checks_to_rows(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn a one-row frame of named counts into ``(check_name, rows)`` rows."""
     return wide.select(

@@ -43,7 +43,7 @@ def _instants(events: DataFrame, key: str, ts: str, is_trigger, is_response, car
         events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & (is_trigger | is_response))
         .groupBy(F.col(key).alias("k"), F.col(ts).alias("t"))
         .agg(*aggs)
-        .withColumn("minute", F.date_trunc("minute", F.col("t")))
+        .withColumn("minute", F.hour("t") * 60 + F.minute("t"))
         .withColumn("day", F.to_date(F.col("t")))
     )
 
@@ -74,7 +74,7 @@ def response_counts(
 
     # Level 1: pairs inside one minute. Responses at or after each instant,
     # running from the latest instant backwards (ties included: same row).
-    w_min = Window.partitionBy("k", "minute").orderBy(F.col("t").desc()).rowsBetween(_UNB, Window.currentRow)
+    w_min = Window.partitionBy("k", "day", "minute").orderBy(F.col("t").desc()).rowsBetween(_UNB, Window.currentRow)
     lvl1 = inst.withColumn("local", F.col("p") * F.sum("q").over(w_min))
     minutes = lvl1.groupBy("k", "minute", "day").agg(
         F.sum("p").alias("p"),
@@ -143,12 +143,12 @@ def first_response(
             F.col(key).alias("k"), F.col(ts).alias("t"), F.when(is_trigger, F.col(trigger_by)).alias("who")
         )
         .agg(F.count_if(is_trigger).alias("p"), F.count_if(is_response).alias("q"))
-        .withColumn("minute", F.date_trunc("minute", F.col("t")))
+        .withColumn("minute", F.hour("t") * 60 + F.minute("t"))
         .withColumn("day", F.to_date(F.col("t")))
         .withColumn("r_here", F.when(F.col("q") > 0, F.col("t")))
         .checkpoint()
     )
-    w_min = Window.partitionBy("k", "minute").orderBy(F.col("t").desc()).rangeBetween(_UNB, Window.currentRow)
+    w_min = Window.partitionBy("k", "day", "minute").orderBy(F.col("t").desc()).rangeBetween(_UNB, Window.currentRow)
     lvl1 = inst.withColumn("in_minute", F.min("r_here").over(w_min))
 
     minutes = lvl1.groupBy("k", "minute", "day").agg(F.min("r_here").alias("r_min"), F.max("p").alias("p"))
@@ -159,10 +159,10 @@ def first_response(
     days = days.withColumn("after_day", F.min("r_day").over(w_key)).select("k", "day", "after_day")
 
     later = minutes.where(F.col("p") > 0).join(days, ["k", "day"], "left").select(
-        "k", "minute", F.coalesce("after_minute", "after_day").alias("later")
+        "k", "day", "minute", F.coalesce("after_minute", "after_day").alias("later")
     )
-    trig = lvl1.where(F.col("p") > 0).select("k", "t", "minute", "who", "in_minute")
-    return trig.join(later, ["k", "minute"], "left").select(
+    trig = lvl1.where(F.col("p") > 0).select("k", "t", "day", "minute", "who", "in_minute")
+    return trig.join(later, ["k", "day", "minute"], "left").select(
         F.col("k").alias(key),
         F.col("t").alias(ts),
         F.col("who").alias(trigger_by),

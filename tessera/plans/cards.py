@@ -102,7 +102,7 @@ def user_profile(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> Dat
         F.struct(F.col("amount").alias("v"), F.col("category").alias("l")),
     )
     per_user = per_cat.groupBy("user_id").agg(
-        F.sum("amount").alias("total_amount"),
+        F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.array_sort(F.collect_list("category")).alias("categories"),
         F.max(candidate).alias("_top"),
         F.size(F.array_distinct(F.flatten(F.collect_list("cards")))).cast("bigint").alias("cards"),

@@ -42,8 +42,9 @@ DAILY_SCHEMA = (
 class CommitLog:
     """Commit markers of finished batches under ``root/_commits``.
 
-    A marker holds the batch id and, for partitioned tables, the partition
-    values the batch rewrote (one small row per batch).
+    A marker holds the batch id, its place in the order of commits and, for
+    partitioned tables, the partition values the batch rewrote (one small
+    row per batch).
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -51,20 +52,21 @@ class CommitLog:
         self.path = f"{root.rstrip('/')}/_commits"
 
     def entries(self) -> dict[int, list[str]]:
+        """Partition values by batch id, in the order in which the batches were committed."""
         try:
-            rows = self.spark.read.schema("batch_id bigint, parts array<string>").json(self.path).collect()
+            rows = self.spark.read.schema("batch_id bigint, sequence bigint, parts array<string>").json(self.path).collect()
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return {}
             raise
-        return {r.batch_id: list(r.parts or []) for r in rows}
+        return {r.batch_id: list(r.parts or []) for r in sorted(rows, key=lambda r: (r.sequence or 0, r.batch_id))}
 
     def committed(self) -> list[int]:
         """Ids of committed batches."""
         return sorted(self.entries())
 
     def commit(self, batch_id: int, parts: list[str] | None = None) -> None:
-        marker = self.spark.createDataFrame([(int(batch_id), parts or [])], "batch_id bigint, parts array<string>")
+        marker = self.spark.createDataFrame([(int(batch_id), len(self.entries()) + 1, parts or [])], "batch_id bigint, sequence bigint, parts array<string>")
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/batch={int(batch_id)}")
 
 
@@ -89,9 +91,9 @@ class VersionedTable:
 
     def _paths(self, entries: dict[int, list[str]], parts: set[str] | None = None) -> list[str]:
         if self.partition_by is None:
-            return [f"{self.root}/v={max(entries)}"] if entries else []
+            return [f"{self.root}/v={list(entries)[-1]}"] if entries else []
         latest: dict[str, int] = {}
-        for bid in sorted(entries):
+        for bid in entries:
             for part in entries[bid]:
                 latest[part] = bid
         return [f"{self.root}/v={bid}/_part={part}" for part, bid in sorted(latest.items())
@@ -120,10 +122,10 @@ class VersionedTable:
             merge(self._read(self._paths(entries)), updates).write.mode("overwrite").parquet(out)
             self.log.commit(batch_id)
             return True
-        key = F.col(self.partition_by).cast("string")
-        parts = sorted(r[0] for r in updates.select(key).distinct().collect() if r[0] is not None)
+        key = F.coalesce(F.col(self.partition_by).cast("string"), F.lit("none"))
+        parts = sorted(r[0] for r in updates.select(key).distinct().collect())
         current = self._read(self._paths(entries, set(parts)))
-        merged = merge(current, updates).withColumn("_part", F.col(self.partition_by).cast("string"))
+        merged = merge(current, updates).withColumn("_part", key)
         rebalance_by(merged, "_part").write.mode("overwrite").partitionBy("_part").parquet(out)
         self.log.commit(batch_id, parts)
         return True
@@ -184,15 +186,20 @@ def write_daily_summaries(recipe_rows: DataFrame, out: str) -> None:
     """Write the difficulty summary of each delivery day present into its own partition.
 
     Only the days present in ``recipe_rows`` are replaced, so processing a
-    day again, or days in any order, leaves the other days untouched.
+    day again, or days in any order, leaves the other days untouched. A day
+    without a usable recipe is left with no rows.
     """
     summary = recipes.summarize_bands(recipes.difficulty(recipe_rows), keys=["batch_date"])
+    delivered = recipe_rows.where(F.col("batch_date").isNotNull()).select("batch_date").distinct()
+    for row in delivered.join(summary, "batch_date", "left_anti").collect():
+        summary.drop("batch_date").limit(0).write.mode("overwrite").parquet(f"{out}/batch_date={row.batch_date}")
     (rebalance_by(summary, "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_date").parquet(out))
 
 
 def read_daily_summaries(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(out).select("batch_date", "difficulty", "avg_minutes", "recipes")
+    schema = "difficulty string, avg_minutes double, recipes bigint, batch_date date"
+    return spark.read.schema(schema).parquet(out).select("batch_date", "difficulty", "avg_minutes", "recipes")
 
 
 # Liquidity fact tables ------------------------------------------------------

@@ -21,10 +21,10 @@ from tessera.sources import card_feed
 from tessera.sources.tables import read_table
 
 
-def _write_partition(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-    (rebalance_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+def _write_and_read(df: DataFrame, folder: str) -> DataFrame:
+    """Replace ``folder`` with the rows of ``df``, if only by none, and read them back."""
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 # Cards --------------------------------------------------------------------
@@ -48,62 +48,36 @@ def card_monthly(
     ``out/transactions`` and every report reads them from there. All
     outputs are partitioned by period, so a rerun replaces only its period.
     """
-    period = f"{lo}_{hi}"
-    decoded = card_feed.decode(lines).withColumn("period", F.lit(period))
-    staged = f"{out}/decoded"
-    _write_partition(decoded, staged, "period")
-    rows = spark.read.parquet(staged).where(F.col("period") == period)
-    _write_partition(rows.where(~F.col("_valid")).select("file_name", "line_no", "line", "period"),
-                     f"{out}/quarantine", "period")
+    folder = lambda name: f"{out}/{name}/period={lo}_{hi}"
+    rows = _write_and_read(card_feed.decode(lines), folder("decoded"))
+    _write_and_read(rows.where(~F.col("_valid")).select("file_name", "line_no", "line"), folder("quarantine"))
     in_period = cards.in_period(rows.where(F.col("_valid")).select(*card_feed.CARD_COLUMNS), lo, hi)
-    _write_partition(in_period.withColumn("period", F.lit(period)), f"{out}/transactions", "period")
-    tx = spark.read.parquet(f"{out}/transactions").where(F.col("period") == period).drop("period")
+    tx = _write_and_read(in_period, folder("transactions"))
     # The staged rows are already in the period; the reports' own period
     # predicate is pushed into the scan and removes nothing.
     for name, report in CARD_REPORTS.items():
-        _write_partition(report(tx, lo, hi).withColumn("period", F.lit(period)), f"{out}/{name}", "period")
-    profile = cards.user_profile(tx, lo, hi)
-    _write_partition(profile.withColumn("period", F.lit(period)), f"{out}/user_profile", "period")
-    return spark.read.parquet(f"{out}/user_profile").where(F.col("period") == period).drop("period")
+        _write_and_read(report(tx, lo, hi), folder(name))
+    return _write_and_read(cards.user_profile(tx, lo, hi), folder("user_profile"))
 
 
 # Auto loans -----------------------------------------------------------------
 
-def _local_form(path):
-    """A path with a leading ``file:`` scheme and repeated slashes reduced to one slash."""
-    if isinstance(path, str):
-        import re
-
-        return re.sub(r"^file:/+", "/", path)
-    return F.regexp_replace(path, r"^file:/+", "/")
-
-
-def _under(file_name, folder: str):
-    """True for file names inside ``folder`` (plain or ``file:`` paths compare alike)."""
-    return _local_form(file_name).startswith(_local_form(folder))
-
-
 def auto_loan(
-    spark: SparkSession, lines: DataFrame, manifest: DataFrame, base: str, input_relative_to: str | None = None
+    spark: SparkSession, lines: DataFrame, manifest: DataFrame, base: str
 ) -> DataFrame:
     """Manifest-driven loan job; returns the top models written under the manifest's output location.
 
-    Only lines of files under the manifest's input location are read
-    (taken relative to ``input_relative_to`` when the line file names are
-    full paths). Lines are parsed once into ``base/parsed`` (valid and
-    quarantined together, partitioned by validity); the analyses read the
-    valid part.
+    All of ``lines`` count, wherever their files lie; a caller that starts
+    from files reads them from the manifest's input location. Lines are
+    parsed once into ``base/parsed`` (valid and quarantined together,
+    partitioned by validity); the analyses read the valid part.
     """
     settings = loans.read_settings(manifest)
-    source = settings["input_location"]
-    if source and input_relative_to is not None:
-        source = loans.output_path(input_relative_to, source)
-    own = lines.where(_under(F.col("file_name"), source)) if source else lines
-    parsed = loans.parse_lines(own, settings["delimiter"])
+    parsed = loans.parse_lines(lines, settings["delimiter"])
     status = F.when(F.col("_valid"), F.lit("accepted")).otherwise(F.lit("rejected"))
-    (rebalance_by(parsed.withColumn("status", status).drop("_valid"), "status")
-     .write.mode("overwrite").partitionBy("status").parquet(f"{base}/parsed"))
-    staged = spark.read.parquet(f"{base}/parsed")
+    parsed = parsed.withColumn("status", status).drop("_valid")
+    parsed.write.mode("overwrite").partitionBy("status").parquet(f"{base}/parsed")
+    staged = spark.read.schema(parsed.schema).parquet(f"{base}/parsed")
     apps = staged.where(F.col("status") == "accepted").select("file_name", "line_no", *loans.APPLICATION_FIELDS)
     staged.where(F.col("status") == "rejected").select("file_name", "line_no", "line").write.mode(
         "overwrite"
@@ -163,9 +137,8 @@ def marketplace_liquidity(spark: SparkSession, actions: DataFrame, out: str) ->
     """Write fact_item_liquidity partitioned by post date, then fact_liquidity from it."""
     items = marketplace.item_liquidity(actions)
     rebalance_by(items, "post_date").write.mode("overwrite").partitionBy("post_date").parquet(f"{out}/fact_item_liquidity")
-    stored = spark.read.parquet(f"{out}/fact_item_liquidity")
-    marketplace.daily_liquidity_from_items(stored).write.mode("overwrite").parquet(f"{out}/fact_liquidity")
-    return spark.read.parquet(f"{out}/fact_liquidity")
+    stored = spark.read.schema(items.schema).parquet(f"{out}/fact_item_liquidity")
+    return _write_and_read(marketplace.daily_liquidity_from_items(stored), f"{out}/fact_liquidity")
 
 
 # Table-level runners --------------------------------------------------------

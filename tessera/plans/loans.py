@@ -55,7 +55,7 @@ def parse_lines(lines: DataFrame, delimiter: str) -> DataFrame:
     valid = date_text.rlike(DATE_SHAPE) & F.try_to_date(date_text, "y-M-d").isNotNull()
     price = F.col("car_price")
     converters = {
-        "car_price": F.when(price.rlike("^[0-9]+$"), price.try_cast("bigint")),
+        "car_price": F.when(price.rlike(r"^[0-9]+\z"), price.try_cast("bigint")),
         "request_date": F.when(date_text.rlike(DATE_SHAPE), F.try_to_date(date_text, "y-M-d")),
     }
     return typed_fields(body_lines(lines), delimiter, APPLICATION_FIELDS, converters, valid)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +128,13 @@ def day_folder(root: str, day: str | dt.date) -> str:
 
 
 def read_day(spark: SparkSession, root: str, day: str | dt.date = DAY) -> DataFrame:
-    """Read only the folder of ``day`` from the layout, with the declared recipe schema."""
-    return spark.read.schema(RECIPE_SCHEMA).json(day_folder(root, day)).select(*RECIPE_COLUMNS)
+    """Read only the folder of ``day`` from the layout, with the declared recipe schema; no rows without a delivery."""
+    try:
+        return spark.read.schema(RECIPE_SCHEMA).json(day_folder(root, day)).select(*RECIPE_COLUMNS)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RECIPE_SCHEMA).select(*RECIPE_COLUMNS)
 
 
 # Table-level runners over the stored recipes table.

@@ -25,10 +25,14 @@ KINDS = ["array", "boolean", "fraction", "integer", "null", "object", "string"]
 def parsed(lines: DataFrame) -> DataFrame:
     """Add ``_v``: the line as a VARIANT, NULL when it is not one JSON value.
 
-    Surrounding white space is ignored.
+    Surrounding white space is ignored. The parser stops after the first
+    value, so the line is parsed inside an object with a key behind it: text
+    after the value then breaks the object or adds keys to it.
     """
-    text = F.btrim(F.col("line"), F.lit(" \t\n\r"))
-    return lines.withColumn("_v", F.try_parse_json(text))
+    whole = F.try_parse_json(F.concat(F.lit('{"v":'), F.col("line"), F.lit(',"x":0}')))
+    value = F.try_variant_get(whole, "$.v", "variant")
+    alone = F.schema_of_variant(whole) == F.concat(F.lit("OBJECT<v: "), F.schema_of_variant(value), F.lit(", x: BIGINT>"))
+    return lines.withColumn("_v", F.when(alone, value))
 
 
 def _kind_of(schema: Column) -> Column:
@@ -58,12 +62,14 @@ def decode(lines: DataFrame) -> DataFrame:
 
     Valid: one JSON object; user_id and card_num non-null strings; ts a
     JSON integer; merchant and category strings, null or absent; amount a
-    number, null or absent. Other keys are ignored. Amounts round half
+    number that fits the column, null or absent. Other keys are ignored. Amounts round half
     away from zero to cents.
     """
     p = parsed(lines)
     s = {f: _field_schema(f) for f in CARD_COLUMNS}
     absent_or_null = {f: s[f].isNull() | (s[f] == "VOID") for f in CARD_COLUMNS}
+    v = F.col("_v")
+    amount = F.round(F.try_variant_get(v, "$.amount", "decimal(38,18)"), 2).try_cast("decimal(18,2)")
     is_number = s["amount"].startswith("DECIMAL") | s["amount"].isin("BIGINT", "DOUBLE", "FLOAT", "INT")
     valid = (
         _is_object()
@@ -72,7 +78,7 @@ def decode(lines: DataFrame) -> DataFrame:
         & F.coalesce(s["ts"] == "BIGINT", F.lit(False))
         & (absent_or_null["merchant"] | F.coalesce(s["merchant"] == "STRING", F.lit(False)))
         & (absent_or_null["category"] | F.coalesce(s["category"] == "STRING", F.lit(False)))
-        & (absent_or_null["amount"] | F.coalesce(is_number, F.lit(False)))
+        & (absent_or_null["amount"] | (F.coalesce(is_number, F.lit(False)) & amount.isNotNull()))
     )
     required_missing = absent_or_null["user_id"] | absent_or_null["card_num"] | absent_or_null["ts"]
     reason = (
@@ -83,8 +89,6 @@ def decode(lines: DataFrame) -> DataFrame:
         .when(required_missing, "missing_field")
         .otherwise("wrong_type")
     )
-    v = F.col("_v")
-    amount = F.round(F.try_variant_get(v, "$.amount", "decimal(38,10)"), 2).try_cast("decimal(18,2)")
     return p.select(
         "file_name", "line_no", "line",
         F.try_variant_get(v, "$.user_id", "string").alias("user_id"),

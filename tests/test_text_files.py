@@ -47,7 +47,7 @@ def test_loan_job_from_files(spark, duck, tables_dir):
         _write(f"{base}/{settings['input_location']}", name, content)
     docs = read_documents(spark, f"{base}/config")
     raw = read_lines(spark, f"{base}/{settings['input_location']}")
-    result = jobs.auto_loan(spark, raw, docs, base, input_relative_to=base)
+    result = jobs.auto_loan(spark, raw, docs, base)
     check_against_sql(result, duck, loans.TOP_MODELS_SQL)
 
 

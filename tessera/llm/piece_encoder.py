@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import re
+from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -13,6 +14,8 @@ from tokenizers import Tokenizer
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 UNEVEN_SPACE = re.compile(r" \s")
+# ASCII marks that never stick to letters before them; an apostrophe may.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
@@ -49,6 +52,10 @@ class PieceEncoder:
         )
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
         self.cache_size = cache_size
+        # A byte-level token has one character for each of its bytes.
+        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, at in self.tokenizer.get_vocab().items():
+            self.widths[at] = len(token)
         self.spaced, self.bare = _Pieces(self, " "), _Pieces(self, "")
 
     def encode(self, text: str) -> bytes:
@@ -63,14 +70,34 @@ class PieceEncoder:
         first, *rest = text.split(" ")
         return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
 
+    def learn(self, texts: Iterable[str]) -> None:
+        """Encode the new words of many texts together, which takes half the time of one by one."""
+        if not self.cuts:
+            return
+        words = set()
+        for text in texts:
+            words.update(text.split(" "))
+        words = {w.rstrip(MARKS) for w in words.difference(self.spaced)}
+        new = [w for w in words.difference(self.spaced) if w.isalpha() and not any(t in w for t in self.added)]
+        for start in range(0, len(new), 1000):
+            some = new[start:start + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = np.cumsum([len(w.encode()) + 1 for w in some])
+            reach = np.cumsum(self.widths[ids])
+            cuts = np.searchsorted(reach, ends) + 1
+            if cuts[-1] == len(ids) and (reach[cuts - 1] == ends).all():
+                self.spaced.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *cuts[:-1]], cuts, strict=True))
+
     def encode_piece(self, lead: str, piece: str) -> bytes:
+        if piece.isalpha():
+            return self._plain(lead + piece)
+        if marked := LETTERS_THEN_MARKS.fullmatch(piece):
+            return (self.spaced if lead else self.bare)[marked[1]] + self.bare[marked[2]]
         parts = PIECE.findall(lead + piece)
         if len(parts) > 1:
             return b"".join(self.spaced[p[1:]] if p[0] == " " and p[1:2].strip() else self.bare[p] for p in parts)
         if piece[:1] == "\n" and piece[1:2].strip():
             return self.bare["\n"] + self.bare[piece[1:]]
-        if marked := LETTERS_THEN_MARKS.fullmatch(piece):
-            return (self.spaced if lead else self.bare)[marked[1]] + self.bare[marked[2]]
         return self._plain(lead + piece)
 
     def _plain(self, text: str) -> bytes:

@@ -65,10 +65,13 @@ class PieceEncoder:
         if len(self.spaced) + len(self.bare) > self.cache_size:
             self.spaced.clear()
             self.bare.clear()
-        if UNEVEN_SPACE.search(text):
+        if UNEVEN_SPACE.search(text) or "\n " in text or "\n\n" in text:
             return b"".join(map(self.bare.__getitem__, PIECE.findall(text)))
-        first, *rest = text.split(" ")
-        return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
+        lines = []
+        for line in text.split("\n"):
+            first, *rest = line.split(" ")
+            lines.append(self.bare[first] + b"".join(map(self.spaced.__getitem__, rest)))
+        return self.bare["\n"].join(lines)
 
     def learn(self, texts: Iterable[str]) -> None:
         """Encode the new words of many texts together, which takes half the time of one by one."""
@@ -76,7 +79,7 @@ class PieceEncoder:
             return
         words = set()
         for text in texts:
-            words.update(text.split(" "))
+            words.update(text.replace("\n", " ").split(" "))
         words = {w.rstrip(MARKS) for w in words.difference(self.spaced)}
         new = [w for w in words.difference(self.spaced) if w.isalpha() and not any(t in w for t in self.added)]
         for start in range(0, len(new), 1000):

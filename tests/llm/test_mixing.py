@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm.mixing import mix_sources, mixed_corpus
 
@@ -24,7 +25,7 @@ def expected_targets(sizes, weights):
 def test_targets_and_taken_words(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(["w"] * rng.randrange(1, 9)), rng.choice(["a", "b", "b", "b", "Z", "é", None])) for i in range(4000)] + [(9000, "x " * 10, "tiny"), (9001, None, "void")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("target", __import__("pyspark").sql.functions.lit("clash"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("target", F.lit("clash"))
     mix = mix_sources(docs).collect()
     order = sorted({r[2] for r in rows if r[2]}) + [None]
     sizes = [sum(len((t or "").split()) for _, t, s in rows if s == source) for source in order]

@@ -84,6 +84,16 @@ def report_lines(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> Dat
     )
 
 
+def category_report_lines(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> DataFrame:
+    """Lines ``<user> with <card> on <category> ---->$<total>`` in key order; a NULL category reads None."""
+    return spend_by_card_category(tx, lo, hi).where(F.col("total_amount").isNotNull()).select(
+        F.concat(
+            F.col("user_id"), F.lit(" with "), F.col("card_num"), F.lit(" on "), F.coalesce("category", F.lit("None")),
+            F.lit(" ---->$"), F.col("total_amount").cast("decimal(28,2)").cast("string"),
+        ).alias("line")
+    )
+
+
 def user_profile(tx: DataFrame, lo: int = PERIOD_LO, hi: int = PERIOD_HI) -> DataFrame:
     """Total, distinct categories, top category and number of cards per user.
 
@@ -189,6 +199,10 @@ def card_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_lines(_tx(spark, tables_dir))
 
 
+def card_category_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return category_report_lines(read_table(spark, tables_dir, "card_transactions"))
+
+
 def card_user_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_profile(_tx(spark, tables_dir))
 
@@ -254,6 +268,11 @@ SELECT user_id || ' on ' || card_num || '-->$' || CAST(CAST(sum(amount) AS DECIM
 FROM card_transactions WHERE {_IN_PERIOD} GROUP BY user_id, card_num HAVING sum(amount) IS NOT NULL
 """
 
+CATEGORY_REPORT_LINES_SQL = f"""
+SELECT user_id || ' with ' || card_num || ' on ' || coalesce(category, 'None') || ' ---->$' || CAST(total_amount AS VARCHAR) AS line
+FROM ({SPEND_BY_CARD_CATEGORY_SQL}) WHERE total_amount IS NOT NULL ORDER BY user_id, card_num, category NULLS FIRST
+"""
+
 USER_PROFILE_SQL = f"""
 WITH p AS (SELECT * FROM card_transactions WHERE {_IN_PERIOD}),
 u AS (

@@ -98,9 +98,6 @@ def auto_loan(
 
 # Recipes --------------------------------------------------------------------
 
-SUMMARY_SCHEMA = "difficulty string, avg_minutes double, recipes bigint"
-
-
 def recipe_difficulty_day(spark: SparkSession, layout_root: str, out: str, day: str | dt.date = recipes.DAY) -> DataFrame:
     """One day's recipes to average minutes per band, written as a headerless CSV.
 
@@ -113,7 +110,7 @@ def recipe_difficulty_day(spark: SparkSession, layout_root: str, out: str, day:
     summary.select("difficulty", "avg_minutes", "recipes").write.mode("overwrite").option("header", "false").csv(
         f"{out}/summary"
     )
-    return spark.read.schema(SUMMARY_SCHEMA).option("header", "false").csv(f"{out}/summary")
+    return spark.read.schema(recipes.SUMMARY_SCHEMA).option("header", "false").csv(f"{out}/summary")
 
 
 # Marketplace ------------------------------------------------------------------

@@ -158,6 +158,17 @@ def applications_per_customer(apps: DataFrame) -> DataFrame:
     )
 
 
+def approval_report(apps: DataFrame, lo=None, hi=None) -> DataFrame:
+    """Applications and approval rate per location and model, with a subtotal per location and a grand total.
+
+    Totals have NULL in the columns they sum over; fields of a parsed line are never NULL.
+    """
+    counts = in_range(apps, lo, hi).rollup("customer_location", "car_model").agg(
+        F.count(F.lit(1)).alias("applications"), F.count_if(F.col("loan_status") == APPROVED).alias("approved")
+    )
+    return counts.withColumn("pct_approved", F.col("approved") * 100.0 / F.col("applications"))
+
+
 def write_json_lines(df: DataFrame, path: str) -> None:
     """Write rows as one JSON object per text line, replacing the folder's content."""
     df.select(F.to_json(F.struct(*df.columns)).alias("value")).write.mode("overwrite").text(path)
@@ -212,6 +223,10 @@ def loan_rejects_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reject_reasons(lines, read_settings(manifest)["delimiter"])
 
 
+def loan_approval_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approval_report(_apps(spark, tables_dir))
+
+
 def loan_applications_per_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return applications_per_customer(_apps(spark, tables_dir))
 
@@ -303,6 +318,13 @@ FROM ({APPLICATIONS_SQL}) GROUP BY customer_id
 """
 
 
+APPROVAL_REPORT_SQL = f"""
+SELECT customer_location, car_model, count(*) AS applications, count(*) FILTER (WHERE loan_status = 'approved') AS approved,
+       count(*) FILTER (WHERE loan_status = 'approved') * 100.0 / count(*) AS pct_approved
+FROM ({APPLICATIONS_SQL}) GROUP BY ROLLUP (customer_location, car_model) HAVING count(*) > 0
+"""
+
+
 def _stats_sql(where: str) -> str:
     return f"""
 WITH c AS (SELECT customer_id, count(*) AS n FROM ({APPLICATIONS_SQL}) WHERE {where} GROUP BY customer_id)

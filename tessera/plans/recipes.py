@@ -137,6 +137,19 @@ def read_day(spark: SparkSession, root: str, day: str | dt.date = DAY) -> DataFr
         return spark.createDataFrame([], RECIPE_SCHEMA).select(*RECIPE_COLUMNS)
 
 
+SUMMARY_SCHEMA = "difficulty string, avg_minutes double, recipes bigint"
+
+
+def write_summary_file(recipes: DataFrame, folder: str) -> DataFrame:
+    """Replace ``folder`` with the difficulty summary as a single headerless CSV file, and read it back.
+
+    The summary has a row per band, so one task writes it with ease.
+    """
+    summary = difficulty_summary(recipes).select("difficulty", "avg_minutes", "recipes")
+    summary.repartition(1).write.mode("overwrite").option("header", "false").csv(folder)
+    return recipes.sparkSession.read.schema(SUMMARY_SCHEMA).option("header", "false").csv(folder)
+
+
 # Table-level runners over the stored recipes table.
 
 def _recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,6 +176,10 @@ def recipe_difficulty_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return difficulty_summary(_recipes(spark, tables_dir))
 
 
+def recipe_summary_single_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return write_summary_file(_recipes(spark, tables_dir), run_folder(spark, "recipe_summary_file"))
+
+
 def recipe_difficulty_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return difficulty_summary(_recipes(spark, tables_dir), inclusive=False)
 

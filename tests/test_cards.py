@@ -17,6 +17,7 @@ SQL_CASES = [
     (cards.card_top_category, cards.TOP_CATEGORY_SQL, False),
     (cards.card_largest_transaction, cards.LARGEST_TRANSACTION_SQL, False),
     (cards.card_report_lines, cards.REPORT_LINES_SQL, False),
+    (cards.card_category_report_lines, cards.CATEGORY_REPORT_LINES_SQL, True),
     (cards.card_user_profile, cards.USER_PROFILE_SQL, False),
     (cards.card_transactions_quality, cards.TRANSACTIONS_QUALITY_SQL, False),
 ]

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 # White space as the byte-level pre-tokenizer sees it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-UNEVEN_SPACE = re.compile(r" \s")
+SPACE_RUN = re.compile(r"\s\s")
 # ASCII marks that never stick to letters before them; an apostrophe may.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
@@ -65,7 +65,7 @@ class PieceEncoder:
         if len(self.spaced) + len(self.bare) > self.cache_size:
             self.spaced.clear()
             self.bare.clear()
-        if UNEVEN_SPACE.search(text) or "\n " in text or "\n\n" in text:
+        if SPACE_RUN.search(text):
             return b"".join(map(self.bare.__getitem__, PIECE.findall(text)))
         lines = []
         for line in text.split("\n"):

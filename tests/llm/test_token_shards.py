@@ -26,6 +26,11 @@ def test_pieces_give_the_ids_of_the_whole_text(encoder, text):
     assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole
 
 
+@pytest.mark.parametrize("text", ["\n\xa0", "a\n\tb", "a\t\n", "\t\n\tx", "a\n\n b\n", "12\n34 5x", "a\r\nb"])
+def test_runs_of_white_space(encoder, text):
+    assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_special_token_text_is_encoded_whole(encoder):
     text = "a <|endoftext|> b's  c"
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

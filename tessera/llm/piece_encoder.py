@@ -5,7 +5,6 @@ from __future__ import annotations
 import functools
 import json
 import re
-from collections.abc import Iterable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -14,8 +13,9 @@ from tokenizers import Tokenizer
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_RUN = re.compile(r"\s\s")
-# ASCII marks that never stick to letters before them; an apostrophe may.
-MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# How byte-level vocabularies write a space.
+SPACE_BYTE = "\u0120"
+# ASCII marks after letters never stick to them; an apostrophe may.
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
@@ -52,10 +52,8 @@ class PieceEncoder:
         )
         self.added = [token["content"] for token in spec.get("added_tokens", [])]
         self.cache_size = cache_size
-        # A byte-level token has one character for each of its bytes.
-        self.widths = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
-        for token, at in self.tokenizer.get_vocab().items():
-            self.widths[at] = len(token)
+        self.model = self.tokenizer.model
+        self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
         self.spaced, self.bare = _Pieces(self, " "), _Pieces(self, "")
 
     def encode(self, text: str) -> bytes:
@@ -73,25 +71,10 @@ class PieceEncoder:
             lines.append(self.bare[first] + b"".join(map(self.spaced.__getitem__, rest)))
         return self.bare["\n"].join(lines)
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Encode the new words of many texts together, which takes half the time of one by one."""
-        if not self.cuts:
-            return
-        words = set()
-        for text in texts:
-            words.update(text.replace("\n", " ").split(" "))
-        words = {w.rstrip(MARKS) for w in words.difference(self.spaced)}
-        new = [w for w in words.difference(self.spaced) if w.isalpha() and not any(t in w for t in self.added)]
-        for start in range(0, len(new), 1000):
-            some = new[start:start + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = np.cumsum([len(w.encode()) + 1 for w in some])
-            reach = np.cumsum(self.widths[ids])
-            cuts = np.searchsorted(reach, ends) + 1
-            if cuts[-1] == len(ids) and (reach[cuts - 1] == ends).all():
-                self.spaced.update((w, ids[a:b].tobytes()) for w, a, b in zip(some, [0, *cuts[:-1]], cuts, strict=True))
-
     def encode_piece(self, lead: str, piece: str) -> bytes:
+        if piece.isascii() and (piece.isalpha() or piece.isdigit()):
+            # One pre-token, whose characters stand for themselves; it can go straight to the merges.
+            return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(SPACE_BYTE + piece if lead else piece)])
         if piece.isalpha():
             return self._plain(lead + piece)
         if marked := LETTERS_THEN_MARKS.fullmatch(piece):

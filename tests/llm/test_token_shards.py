@@ -22,7 +22,6 @@ def encoder():
 @given(st.text(st.sampled_from(" \n\t\r\x1c\xa0.,'!#sdab²3é́Z<|>中"), max_size=40))
 def test_pieces_give_the_ids_of_the_whole_text(encoder, text):
     whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    encoder.learn([text])
     assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == whole
 
 

@@ -99,12 +99,13 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """One row for each document: ``doc_id``, ``text_key``, ``class_id``, ``class_size`` and ``links``.
+    """One row for each document: ``doc_id``, ``text_key``, ``component``, ``class_id``, ``class_size`` and ``links``.
 
     Documents belong together if their texts are the same, or if a chain of
     texts links them in which the neighbours' weighted Jaccard similarity of
     five-word shingles is ``least`` or more. Signatures propose the pairs, the
-    texts decide. ``class_id`` is the smallest ``doc_id`` of the class,
+    texts decide. ``component`` tells the classes apart; ``class_id`` is the
+    smallest ``doc_id`` of the class, which other classes may share, and
     ``links`` the number of other texts that the document's text was found
     similar to. Texts without words, NULL included, are alike only if equal,
     and NULL equals the empty text. Rows may repeat. ``text_key`` is the
@@ -137,19 +138,21 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     degree = links.union(links.select("node", "centre")).groupBy("centre").agg(F.count("*").alias("links")).withColumnRenamed("centre", "node")
     placed = nodes.join(connected(links), "node", "left").join(degree, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = placed.groupBy("component").agg(F.min("first_doc").alias("class_id"), F.sum("copies").alias("class_size"))
-    named = placed.join(classes, "component").select("text_key", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
-    return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "class_id", "class_size", "links")
+    named = placed.join(classes, "component").select("text_key", "component", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
+    return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "component", "class_id", "class_size", "links")
 
 
 def drop_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id`` (NULL only where there is no other).
 
-    Of rows that agree in ``doc_id`` and class one stays.
+    Of rows that agree in ``doc_id`` and class one stays. Different texts
+    may share a ``doc_id`` or have none; each class still keeps its own.
     """
-    classes = near_duplicate_classes(docs, least)
+    rows = near_duplicate_classes(docs, least).groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")).alias("first")
     kept = stored(
-        classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(F.col("class_id").alias("kept_id"), "class_size")
-        .agg(F.min("text_key").alias("kept_key"), F.count("*").alias("kept_rows")).drop("class_size"), "kept_documents",
+        rows.groupBy("component").agg(first)
+        .select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"), F.col("first.rows").alias("kept_rows")), "kept_documents",
     )
     chosen = docs.join(kept, (_text_key() == F.col("kept_key")) & F.col("doc_id").eqNullSafe(F.col("kept_id")))
     once = chosen.where("kept_rows = 1").select(docs.columns)

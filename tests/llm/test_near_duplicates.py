@@ -62,3 +62,9 @@ def test_classes_equal_all_pairs_and_one_row_of_each_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted(got)
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+
+
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (None, "seven eight"), (5, "nine ten"), (5, "eleven twelve"), (5, "nine ten"), (None, "eleven twelve"), (None, "seven eight")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {(None, "eleven twelve")}, key=str)

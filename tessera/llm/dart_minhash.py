@@ -62,6 +62,16 @@ def _numbered(values: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def unit_cells(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's cells, one for every occurrence of a shingle, and the number of them in each text.
+
+    Two texts share as many cells as the smaller counts of their common shingles add up to.
+    """
+    values, weights = shingles(texts)
+    owner = np.repeat(np.arange(len(texts)), weights)
+    return mixed(values + _numbered(values, owner).astype(np.uint64) * _STEP), weights
+
+
 def signatures(texts: list[str | None], coordinates: int = COORDINATES) -> tuple[np.ndarray, np.ndarray]:
     """A signature for each text, and its weight: the number of its shingles.
 
@@ -74,9 +84,8 @@ def signatures(texts: list[str | None], coordinates: int = COORDINATES) -> tuple
     whatever its length; where a coordinate stays empty the height doubles.
     Texts without words get zeros.
     """
-    values, weights = shingles(texts)
+    cells, weights = unit_cells(texts)
     owner = np.repeat(np.arange(len(texts)), weights)
-    cells = mixed(values + _numbered(values, owner).astype(np.uint64) * _STEP)
     lowest = np.full(len(texts) * coordinates, np.inf)
     result = np.zeros(len(texts) * coordinates, np.uint64)
     height = coordinates * (math.log(coordinates) + 2) / np.maximum(weights, 1)

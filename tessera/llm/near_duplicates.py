@@ -9,11 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.dart_minhash import COORDINATES, mixed, shingles, signatures, similarity
+from tessera.llm.dart_minhash import COORDINATES, mixed, shingles, signatures, similarity, unit_cells
 from tessera.llm.staging import documents, stored
 
 LEAST_SIMILARITY = 0.8
 BANDS = 16
+BLOCK = 500
 
 
 def _text_key():
@@ -49,16 +50,19 @@ def _runs(left: pd.Series, right: pd.Series) -> Iterator[tuple[str, list[str]]]:
         yield key, values
 
 
-def _spokes(members: DataFrame, least: float) -> DataFrame:
-    """Pairs (centre, node) to compare: every member of a bucket with the one that shares most buckets.
+def _crowded(members: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold more than one, with the bucket's ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, "bucket")
+
+
+def _spokes(shared: DataFrame, least: float) -> DataFrame:
+    """Pairs (centre, node) to compare first: every member of a bucket with the one that shares most buckets.
 
-    ``members`` has ``bucket``, ``node`` and ``weight``. Where copies stem
-    from one text, the text nearest to it has the most company, and all that
-    are similar enough to any other copy are so to this one. Pairs whose
-    weights alone rule out the similarity are left out.
+    Where copies stem from one text, the text nearest to it has the most
+    company, and most that are similar to any other copy are so to this one.
+    Pairs whose weights alone rule out the similarity are left out.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "bucket"), "shared_buckets")
     company = shared.groupBy("node").agg(F.sum("size").alias("company"))
     known = shared.join(company, "node")
     centres = known.groupBy("bucket").agg(F.max(F.struct("company", "node", "weight")).alias("centre"))
@@ -98,6 +102,68 @@ def connected(links: DataFrame) -> DataFrame:
             return names
 
 
+def _compare_block(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links (centre, node) between a bucket's asking members and its others, where no link connects them yet.
+
+    A pair is left to the first bucket that both texts share. What a link
+    joins counts as connected for the rest of the block.
+    """
+    asking, asked = rows[rows["asks"]], rows[~rows["asks"]]
+    names, component = np.unique(np.concatenate([asking["component"], asked["component"]]), return_inverse=True)
+    if len(names) < 2 or not len(asking) or not len(asked):
+        return pd.DataFrame({"centre": [], "node": []}, dtype=np.int64)
+    nodes, weights, outside = (asked[k].to_numpy() for k in ("node", "weight", "outside"))
+    bands = np.stack(asked["bands"].to_list())
+    cells, sizes = unit_cells(asked["text"].tolist())
+    distinct, at = np.unique(cells, return_inverse=True)
+    ends = np.cumsum(sizes)
+    held = np.zeros(len(distinct), bool)
+    links = []
+    for i, row in enumerate(asking.itertuples()):
+        others = component[len(asking):]
+        # Two outside members ask each other, so one of them leaves it.
+        open_pairs = (others != component[i]) & (~outside | (nodes > row.node))
+        near = np.flatnonzero(open_pairs & (np.minimum(weights, row.weight) >= least * np.maximum(weights, row.weight)))
+        near = near[(bands[near] == row.bands).argmax(axis=1) == row.band] if len(near) else near
+        if not len(near):
+            continue
+        own = unit_cells([row.text])[0]
+        place = np.minimum(np.searchsorted(distinct, own), len(distinct) - 1)
+        place = place[distinct[place] == own]
+        held[place] = True
+        found = np.concatenate([at[ends[k] - sizes[k]:ends[k]] for k in near])
+        common = np.add.reduceat(held[found], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        held[place] = False
+        hits = near[common / (weights[near] + row.weight - common) >= least]
+        links += [(row.node, node) for node in nodes[hits]]
+        component[np.isin(component, others[hits])] = component[i]
+    return pd.DataFrame(links, columns=["centre", "node"], dtype=np.int64)
+
+
+def _missing_links(shared: DataFrame, components: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between members of a bucket that are in different components so far.
+
+    In each bucket, all members outside its largest component are compared
+    with all members of other components. Both sides are dealt in blocks, so
+    that no task has more than a few hundred texts of either.
+    """
+    placed = stored(shared.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed_members")
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all")).where("main.n < all")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    members = placed.join(split, "bucket").select(
+        "bucket", "band", "node", "component", (F.col("component") != F.col("main.component")).alias("outside"),
+        blocks(F.col("all") - F.col("main.n")).alias("asking_blocks"), blocks(F.col("all")).alias("asked_blocks"),
+    )
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    kept = ["bucket", "band", "node", "component", "outside"]
+    asking = members.where("outside").select(*kept, F.lit(True).alias("asks"), own(F.col("asking_blocks")).alias("asking_block"), every("asked_blocks").alias("asked_block"))
+    asked = members.select(*kept, F.lit(False).alias("asks"), own(F.col("asked_blocks")).alias("asked_block"), every("asking_blocks").alias("asking_block"))
+    return asking.unionByName(asked).join(texts, "node").groupBy("bucket", "asking_block", "asked_block").applyInPandas(
+        lambda rows: _compare_block(rows, least), "centre long, node long")
+
+
 def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """One row for each document: ``doc_id``, ``text_key``, ``component``, ``class_id``, ``class_size`` and ``links``.
 
@@ -111,9 +177,10 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     and NULL equals the empty text. Rows may repeat. ``text_key`` is the
     MD5 of the text.
 
-    Copies count as one text from the start. Large buckets are compared with
-    one member, never among themselves; what stays apart there is dealt
-    again by two bands at once.
+    Copies count as one text from the start. The members of a bucket are
+    first compared with one of them; then all that no link connects yet are
+    compared with each other, so every pair that shares a bucket is either
+    compared or already in one class.
     """
     keyed = docs.select("doc_id", "text").withColumn("text_key", _text_key())
     rows = stored(keyed.select("doc_id", "text_key", F.pandas_udf(_banded, "weight long, bands array<long>")("text").alias("s")).select("doc_id", "text_key", "s.*"), "signatures")
@@ -121,22 +188,22 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
         rows.groupBy("text_key").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.first("weight").alias("weight"), F.first("bands").alias("bands"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_texts",
     )
-    members = nodes.where("weight > 0").select("node", "weight", F.explode("bands").alias("bucket"))
-    pairs = stored(_spokes(members, least), "pairs")
-    twice = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.transform(
-        F.array(F.lit(1), F.lit(2)), lambda step: F.xxhash64(i, step, F.get("bands", i), F.get("bands", (i + step) % BANDS)))))
-    crowded = pairs.groupBy("centre").agg(F.count("*").alias("n")).where("n > 1").select("centre")
-    apart = pairs.join(crowded, "centre").select("node").distinct()
-    members = nodes.join(apart, "node").select("node", "weight", F.explode(twice).alias("bucket"))
-    pairs = stored(pairs.union(_spokes(members, least)).distinct(), "pairs")
-    asked = pairs.select("node").union(pairs.select("centre")).distinct().join(nodes, "node").select("node", "text_key", "first_doc")
+    members = nodes.where("weight > 0").select("node", "weight", F.posexplode("bands").alias("band", "bucket"))
+    shared = stored(_crowded(members), "shared_buckets")
+    pairs = stored(_spokes(shared, least), "pairs")
+    asked = shared.select("node").distinct().join(nodes, "node").select("node", "text_key", "first_doc", "weight", "bands")
     texts = stored(
         keyed.alias("d").join(asked.alias("a"), (F.col("d.text_key") == F.col("a.text_key")) & F.col("d.doc_id").eqNullSafe(F.col("a.first_doc")))
-        .select("node", "text").dropDuplicates(["node"]), "asked_texts",
+        .select("node", "text", "weight", "bands").dropDuplicates(["node"]), "asked_texts",
     )
-    links = stored(_verified(pairs, texts, least), "verified_links")
+    links = stored(_verified(pairs, texts.select("node", "text"), least), "verified_links")
+    components = connected(links)
+    missing = stored(_missing_links(shared.drop("size", "weight"), components, texts, least).distinct(), "missing_links")
+    if not missing.isEmpty():
+        links = links.union(missing)
+        components = connected(links)
     degree = links.union(links.select("node", "centre")).groupBy("centre").agg(F.count("*").alias("links")).withColumnRenamed("centre", "node")
-    placed = nodes.join(connected(links), "node", "left").join(degree, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = nodes.join(components, "node", "left").join(degree, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = placed.groupBy("component").agg(F.min("first_doc").alias("class_id"), F.sum("copies").alias("class_size"))
     named = placed.join(classes, "component").select("text_key", "component", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
     return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "component", "class_id", "class_size", "links")

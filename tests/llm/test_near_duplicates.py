@@ -68,3 +68,17 @@ def test_unlike_texts_stay_whatever_their_ids(spark):
     rows = [(None, "one two three"), (None, "four five six"), (None, "seven eight"), (5, "nine ten"), (5, "eleven twelve"), (5, "nine ten"), (None, "eleven twelve"), (None, "seven eight")]
     kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted({*rows} - {(None, "eleven twelve")}, key=str)
+
+
+def test_pairs_on_a_shared_template_are_linked(spark):
+    rng = random.Random(5)
+    template = [f"t{i}" for i in range(400)]
+    texts = []
+    for i in range(250):
+        words = template + [f"p{i}.{j}" for j in range(90)]
+        texts += [" ".join(words), edited(rng, words, 9)]
+    assert similarity(weighted(texts[0]), weighted(texts[2])) < 0.8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    of = {r["doc_id"]: r["component"] for r in near_duplicate_classes(docs).collect()}
+    similar = [i for i in range(0, len(texts), 2) if similarity(weighted(texts[i]), weighted(texts[i + 1])) >= 0.8]
+    assert len(similar) > 200 and [i for i in similar if of[i] != of[i + 1]] == []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,8 +19,10 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 # Where a credential's value follows: a name, then a sign or "is"; or a scheme of an authorization header.
+# Names may have a prefix, as in DB_PASSWORD; "pass" alone must start a word or a part of one, unlike in "compass".
 CONTEXT = re.compile(
-    r"""(?:\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|(?:api|access|private|client|auth)[_\x20-]?(?:key|secret|token))"""
+    r"""(?:(?:pass(?:word|wd|phrase|code)|(?:(?<![a-z0-9])|(?-i:(?<=[a-z0-9])(?=P)))pass|pwd|secret|token|credentials?"""
+    r"""|(?:api|access|private|client|auth|secret)[_\x20-]?(?:key|secret|token))"""
     r"""["']?\x20*(?:[:=]|=>|\x20is\x20)|\bauthorization:\x20*(?:basic|bearer)\x20)\x20*["']?([^\s"'<>,;]{6,})""", re.I | re.A,
 )
 CONTEXT_HINTS = ("pass", "pwd", "secret", "token", "credential", "key", "authorization")
@@ -32,19 +35,22 @@ example sample token value none null true false string your here enter insert re
 michael jordan jennifer hunter ranger buster soccer hockey killer george charlie andrew michelle thomas jessica pepper
 daniel access flower cookie computer internet service server system manager office company public private key""".split()
 RANK = {word: math.log10(rank) for rank, word in enumerate(COMMON, 2)}
-LONGEST_WORD = max(map(len, COMMON))
-KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
+LONGEST_WORD = 24
+CORPUS_WORDS = 50_000
+WORD = re.compile(r"[^\W\d_]{3,%d}" % LONGEST_WORD)
+KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEIGHBOURS = {pair for row in KEY_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
 LEET = str.maketrans("@4310$57", "aaeiosst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, float] = RANK) -> float:
     """Decimal logarithm of the guesses that the cheapest way to build ``value`` takes.
 
     Dynamic programming over prefixes. A prefix ends in a common word (also
     with digits for letters), a date, a run of one character, a walk along a
-    keyboard row, or one more character of brute force.
+    keyboard row or the alphabet, or one more character of brute force. ``ranks`` has the
+    decimal logarithm of each common word's rank.
     """
     low = value.lower()
     plain = low.translate(LEET)
@@ -65,20 +71,38 @@ def guess_cost(value: str) -> float:
             cost = min(cost, best[walk] + math.log10(40 * (end - walk)))
         for start in range(max(0, end - LONGEST_WORD), end - 2):
             for word, extra in ((low[start:end], 0.0), (plain[start:end], 0.6)):
-                if word in RANK:
-                    cost = min(cost, best[start] + RANK[word] + extra + 0.3 * (value[start:end] != low[start:end]))
+                if word in ranks:
+                    cost = min(cost, best[start] + ranks[word] + extra + 0.3 * (value[start:end] != low[start:end]))
         for start, of_date in by_end.get(end, ()):
             cost = min(cost, best[start] + of_date)
         best.append(cost)
     return best[-1]
 
 
-def _mixed_kinds(value: str) -> bool:
-    """Plain words of any language have letters of one case only; random values rarely do."""
-    return any(c.isdigit() for c in value) or any(a.islower() and b.isupper() for a, b in zip(value, value[1:], strict=False))
+def word_ranks(docs: DataFrame) -> dict[str, float]:
+    """``RANK`` with the words that most texts in ``docs`` have, at most ``CORPUS_WORDS``.
+
+    Values of credentials don't count, else a leaked one would seem common
+    where its text has many copies; nor do words that only one text has.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = Counter()
+            for text in batch["text"].dropna():
+                low = text.lower()
+                if any(hint in low for hint in CONTEXT_HINTS):
+                    low = CONTEXT.sub(" ", text).lower()
+                texts.update(set(WORD.findall(low)))
+            yield pd.DataFrame({"word": pd.Series([*texts], dtype=object), "texts": pd.Series([*texts.values()], dtype="int64")})
+
+    words = docs.select("text").mapInPandas(count, "word string, texts long").groupBy("word").agg(F.sum("texts").alias("texts"))
+    common = words.where("texts > 1").orderBy(F.desc("texts"), "word").limit(CORPUS_WORDS).collect()
+    ranks = {row["word"]: math.log10(rank) for rank, row in enumerate(common, 2)}
+    return ranks | {word: min(cost, ranks.get(word, cost)) for word, cost in RANK.items()}
 
 
-def find_spans(text: str, least_cost: float = 8.0) -> list[tuple[int, int, int]]:
+def find_spans(text: str, least_cost: float = 8.0, ranks: dict[str, float] = RANK) -> list[tuple[int, int, int]]:
     """(start, kind, end) of each credential in ``text``, in order; ``kind`` counts through KINDS."""
     low, spans = text.lower(), []
     if any(hint in low for hint in ASSIGN_HINTS):
@@ -90,7 +114,7 @@ def find_spans(text: str, least_cost: float = 8.0) -> list[tuple[int, int, int]]
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             covered = any(a < end and start < b for a, _, b in spans)
-            if not covered and _mixed_kinds(m[1]) and guess_cost(m[1]) >= least_cost:
+            if not covered and guess_cost(m[1], ranks) >= least_cost:
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -101,15 +125,16 @@ def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
     Positions count code points, the end is exclusive. Kinds ``assign``,
     ``access`` and ``hex`` follow fixed patterns; ``value`` is what follows
     the name of a credential and takes 10 to the ``least_cost`` guesses or
-    more. NULL and empty texts have none. A column ``secrets`` in ``docs``
+    more, by someone who knows the words that are frequent in ``docs``. NULL and empty texts have none. A column ``secrets`` in ``docs``
     is replaced.
     """
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 
     @F.pandas_udf("array<struct<kind: string, start: int, end: int>>")
     def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([
-                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", least_cost)]
+                [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_spans(text or "", least_cost, ranks.value)]
                 for text in texts
             ], dtype=object)
 

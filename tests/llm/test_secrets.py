@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from tessera.llm.secrets import find_spans, guess_cost, secret_report
+from tessera.llm.secrets import find_secrets, find_spans, guess_cost, secret_report
 
 
 def kinds(text):
@@ -25,6 +25,20 @@ def test_costly_values_in_context():
     assert kinds("pwd: Password1 and password is required") == []
 
 
+def test_names_with_a_prefix_and_values_of_one_case():
+    key = "wJq7rXUtnFEMIk7MDENGbPxRfiCYz9Kq3LmTv5Ha"
+    assert kinds(f"AWS_SECRET_ACCESS_KEY={key}") == [(3, key)]
+    assert kinds("DB_PASSWORD='x9Kq!27vTz#'") == [(3, "x9Kq!27vTz#")]
+    assert kinds("dbPass=x9Kq!27vTz# compass: x9Kq!27vTz#") == [(3, "x9Kq!27vTz#")]
+    assert kinds("pwd: zkqjxvwpfhgmtrbn") == [(3, "zkqjxvwpfhgmtrbn")]
+
+
+def test_frequent_words_are_no_credentials(spark):
+    texts = ["people need understanding"] * 3 + ["the pwd is understanding"] + ["the pwd is zkqjxvwpfhgmtrbn"] * 3
+    found = find_secrets(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert {r["text"] for r in found if r["secrets"]} == {texts[-1]}
+
+
 def test_guess_costs_follow_the_cheapest_build():
     assert guess_cost("") == 0
     assert guess_cost("aaaaaaaaaaaa") < guess_cost("aebdcf") < guess_cost("aebdcfzkwvox")

@@ -27,7 +27,9 @@ CONTEXTS = 64
 DISCOUNT, STRENGTH = 0.6, 20.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 5.0
 SAMPLES = 4
-MOVES = 3
+BURN_IN = 4
+DUST = 0.03
+CROWD = 100
 COMMON_WORDS = 100_000
 END = b""
 SHARD = "shard int, words binary, contexts binary, counts binary"
@@ -91,38 +93,74 @@ def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def sample_tables(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator, moves: int = MOVES) -> np.ndarray:
-    """How many tables the customers of each dish take, by Gibbs sampling of their seats.
+def _seated(dish: np.ndarray, shares: np.ndarray | None, tilt: np.ndarray, counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Seat all customers anew at the tables of ``dish``, which draw them by their ``shares``, and at new tables.
 
-    ``new`` is a dish's weight for opening a table; an occupied table weighs
-    its customers less ``discount``. Seating starts near the expected number
-    of tables. In each move one customer of every dish gets up and chooses
-    again, given where all others sit.
+    The shares of new tables are a Poisson process; those below ``DUST`` are
+    so small that each gets one customer at most. Without ``shares``, the one
+    table of each dish takes what the new tables leave of its customers.
     """
-    tables = np.clip(np.round(new * np.log1p(counts / new)), 1, counts).astype(np.int64)
-    dish = np.repeat(np.arange(len(counts)), tables)
-    place = np.arange(len(dish)) - np.repeat(np.cumsum(tables) - tables, tables)
-    sizes = counts[dish] // tables[dish] + (place < counts[dish] % tables[dish])
     several = np.flatnonzero(counts > 1)
-    for _ in range(moves if len(several) else 0):
-        before = np.cumsum(counts) - counts
-        leaves = np.searchsorted(np.cumsum(sizes), before[several] + (rng.random(len(several)) * counts[several]).astype(np.int64), side="right")
-        sizes[leaves] -= 1
-        weights = np.cumsum(np.where(sizes > 0, sizes - discount, 0))
-        first = np.searchsorted(dish, several)
-        last = np.searchsorted(dish, several, side="right") - 1
-        below = np.where(first > 0, weights[first - 1], 0)
-        chosen = rng.random(len(several)) * (weights[last] - below + new[several])
-        opens = chosen >= weights[last] - below
-        joined = np.clip(np.searchsorted(weights, below + chosen, side="right"), first, last)
-        np.add.at(sizes, joined[~opens], 1)
-        dish, sizes = np.insert(dish, last[opens] + 1, several[opens]), np.insert(sizes, last[opens] + 1, 1)
-        dish, sizes = dish[sizes > 0], sizes[sizes > 0]
-    return np.bincount(dish, minlength=len(counts))
+    rate = new[several] / math.gamma(1 - discount)
+    fresh = np.repeat(several, rng.poisson(rate * DUST ** -discount / discount))
+    drawn = DUST * (1 - rng.random(len(fresh))) ** (-1 / discount)
+    held = rng.random(len(fresh)) < np.exp(-drawn * tilt[fresh])
+    if shares is None:
+        shares = np.maximum(counts - np.bincount(fresh[held], drawn[held], len(counts)), 0)[dish]
+    places = np.concatenate([dish, fresh[held], several])
+    shares = np.concatenate([shares, drawn[held], rate * DUST ** (1 - discount) / (1 - discount)])
+    order = np.argsort(places, kind="stable")
+    dust = order >= len(places) - len(several)
+    places, shares = places[order], shares[order]
+    first, last = np.searchsorted(places, several), np.searchsorted(places, several, side="right")
+    ends = np.cumsum(shares)
+    few = counts[several] <= CROWD
+    who = np.repeat(np.flatnonzero(few), counts[several[few]])
+    below = ends[first] - shares[first]
+    at = np.searchsorted(ends, below[who] + rng.random(len(who)) * (ends[last - 1] - below)[who], side="right")
+    sizes = np.bincount(np.clip(at, first[who], last[who] - 1), minlength=len(places))
+    for i in np.flatnonzero(~few):
+        part = shares[first[i]:last[i]]
+        sizes[first[i]:last[i]] = rng.multinomial(counts[several[i]], part / part.sum())
+    alone = np.repeat(places[dust], sizes[dust])
+    kept = ~dust & (sizes > 0)
+    return np.concatenate([places[kept], alone]), np.concatenate([sizes[kept], np.ones(len(alone), np.int64)])
+
+
+def first_seats(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Tables (dish, customers) near what ``reseat`` leads to, for dishes of more than one customer."""
+    several = np.flatnonzero(counts > 1)
+    tilt = np.minimum((new / np.maximum(counts, 1)) ** (1 / (1 - discount)), 1)
+    return _seated(several, None, tilt, counts, new, discount, rng)
+
+
+def reseat(seats: tuple[np.ndarray, np.ndarray], counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """One sweep of Gibbs sampling, in which every customer gets up and chooses a table again.
+
+    ``new`` is a dish's weight for opening a table; an occupied table weighs
+    its customers less ``discount``. Given the tables' shares, which are
+    gamma variables, customers choose independently of each other, so a
+    sweep takes time by the tables and not by the customers.
+    """
+    dish, sizes = seats
+    kept = counts[dish] > 1
+    return _seated(dish[kept], rng.standard_gamma(sizes[kept] - discount), np.ones(len(counts)), counts, new, discount, rng)
+
+
+def tables_of(seats: tuple[np.ndarray, np.ndarray], counts: np.ndarray) -> np.ndarray:
+    return np.where(counts > 1, np.bincount(seats[0], minlength=len(counts)), counts)
+
+
+def sample_tables(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator, sweeps: int = BURN_IN) -> np.ndarray:
+    """How many tables the customers of each dish take after ``sweeps`` sweeps."""
+    seats = first_seats(counts, new, discount, rng)
+    for _ in range(sweeps):
+        seats = reseat(seats, counts, new, discount, rng)
+    return tables_of(seats, counts)
 
 
 def _seat(row, totals: dict[str, np.ndarray], samples: int) -> dict[str, np.ndarray]:
-    """Sample the seats of a shard's words, and average what the samples predict."""
+    """Sample the seats of a shard's words in one chain, and average what it predicts after the burn-in."""
     words, contexts, counts = _unpack(row, words=np.uint64, contexts=np.uint8, counts=np.int64)
     rng = np.random.default_rng(int(row.shard))
     distinct, of = np.unique(words, return_inverse=True)
@@ -130,12 +168,19 @@ def _seat(row, totals: dict[str, np.ndarray], samples: int) -> dict[str, np.ndar
     parent = (seen + 1) / (totals["tokens"] + totals["words"] + 1)
     open_weight = STRENGTH + DISCOUNT * totals["tables"]
     own, shared, tables = np.zeros(len(words)), np.zeros(len(distinct)), np.zeros(CONTEXTS)
-    for _ in range(samples):
-        taken = sample_tables(counts, open_weight[contexts] * parent[of], DISCOUNT, rng)
+    seats = upper = None
+    for sweep in range(-BURN_IN, samples):
+        new = open_weight[contexts] * parent[of]
+        seats = reseat(seats or first_seats(counts, new, DISCOUNT, rng), counts, new, DISCOUNT, rng)
+        taken = tables_of(seats, counts)
         customers = np.bincount(of, taken, len(distinct)).astype(np.int64)
         uniform = (PARENT_STRENGTH + PARENT_DISCOUNT * totals["parent_tables"]) / (totals["words"] + 1)
-        above = sample_tables(customers, np.full(len(distinct), uniform), PARENT_DISCOUNT, rng)
+        opening = np.full(len(distinct), uniform)
+        upper = reseat(upper or first_seats(customers, opening, PARENT_DISCOUNT, rng), customers, opening, PARENT_DISCOUNT, rng)
+        above = tables_of(upper, customers)
         parent = (customers - PARENT_DISCOUNT * above + uniform) / (PARENT_STRENGTH + totals["tables"].sum())
+        if sweep < 0:
+            continue
         own += (counts - DISCOUNT * taken) / (STRENGTH + totals["customers"][contexts]) / samples
         shared += parent / samples
         tables += np.bincount(contexts, taken, CONTEXTS) / samples

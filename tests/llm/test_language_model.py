@@ -21,6 +21,12 @@ def test_seats_follow_the_weights():
     assert tables[0] == 1 and tables[1] < 8 and 15 < tables[2] < 35 and tables[3] > 5
 
 
+@pytest.mark.parametrize(("customers", "new", "exact"), [(50, 20.0, 26.8), (5000, 3.0, 6.0), (5000, 12.0, 21.0), (20_000, 300.0, 500.3)])
+def test_table_counts_of_frequent_words_meet_their_exact_means(customers, new, exact):
+    tables = sample_tables(np.full(400, customers), np.full(400, new), 0.6, np.random.default_rng(2))
+    assert tables.mean() == pytest.approx(exact, rel=0.06)
+
+
 @pytest.mark.parametrize("common", [language_model.COMMON_WORDS, 5])
 def test_scores(spark, monkeypatch, common):
     monkeypatch.setattr(language_model, "COMMON_WORDS", common)

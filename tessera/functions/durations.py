@@ -21,6 +21,8 @@ DURATION_PATTERN = (
 
 # Seconds per unit letter: week, day, hour, minute, second.
 UNIT_SECONDS = {"W": 604800, "D": 86400, "H": 3600, "M": 60, "S": 1}
+# Digits of a fraction that count; further ones are cut off.
+FRACTION_DIGITS = 30
 
 
 def is_duration(text: Column) -> Column:
@@ -38,14 +40,17 @@ def duration_seconds(text: Column) -> Column:
     Once the whole text has matched :data:`DURATION_PATTERN`, every unit
     letter occurs at most once and only as a unit, so each number is found
     with a short pattern ending in its letter instead of the full one.
+    Whole numbers and fractions are summed apart, as integers, and cut to
+    whole seconds once at the end. Sums beyond 64 bits are NULL.
     """
-    total = F.lit(0).cast("decimal(22,9)")
+    total, parts = F.lit(0).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)")
     for letter, factor in UNIT_SECONDS.items():
-        part = F.regexp_extract(text, _NUM + letter, 1)
-        # Digits past the ninth of a fraction are cut off: a cast would round them.
-        number = F.regexp_replace(F.regexp_replace(part, ",", "."), r"(\.[0-9]{9})[0-9]+", "$1").try_cast("decimal(22,9)")
-        total = total + F.when(part == "", F.lit(0).cast("decimal(22,9)")).otherwise(number) * F.lit(factor)
-    whole = total.try_cast("bigint")
+        number = F.translate(F.regexp_extract(text, _NUM + letter, 1), ",", ".")
+        digits = F.substring_index(number, ".", 1)
+        fraction = F.when(F.contains(number, F.lit(".")), F.substring_index(number, ".", -1)).otherwise("")
+        total = total + F.when(digits == "", F.lit(0)).otherwise(digits.try_cast("decimal(28,0)")) * F.lit(factor)
+        parts = parts + F.rpad(fraction, FRACTION_DIGITS, "0").cast(f"decimal({FRACTION_DIGITS},0)") * F.lit(factor)
+    whole = (total + F.call_function("div", parts, F.lit(str(10**FRACTION_DIGITS)).cast("decimal(38,0)"))).try_cast("bigint")
     signed = F.when(text.startswith("-"), -whole).otherwise(whole)
     return F.when(is_duration(text), signed)
 

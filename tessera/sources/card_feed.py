@@ -130,8 +130,12 @@ def reject_reasons(lines: DataFrame) -> DataFrame:
 def key_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key of the object lines: the JSON kinds of its values and how many objects hold it."""
     # Non-objects decode to a NULL map and explode to nothing, so no filter is needed.
-    entries = parsed(lines).select(F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("key_name", "val"))
-    kinds = entries.select("key_name", _kind_of(F.schema_of_variant(F.col("val"))).alias("kind"))
+    texts = F.from_json("line", "map<string,string>").alias("texts")
+    entries = parsed(lines).select(texts, F.explode(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")).alias("key_name", "val"))
+    kind = _kind_of(F.schema_of_variant(F.col("val")))
+    # A large number's type doesn't tell how it was written, its text does.
+    number = F.when(F.col("texts")[F.col("key_name")].rlike("^-?[0-9]+$"), "integer").otherwise("fraction")
+    kinds = entries.select("key_name", F.when(kind.isin("integer", "fraction"), number).otherwise(kind).alias("kind"))
     return kinds.groupBy("key_name").agg(
         F.array_sort(F.collect_set("kind")).alias("kinds"), F.count(F.lit(1)).alias("lines")
     )

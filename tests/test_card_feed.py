@@ -67,6 +67,13 @@ def test_key_profile_kinds(feed):
     assert all(set(kinds) <= set(card_feed.KINDS) for kinds, _ in got.values())
 
 
+def test_key_profile_goes_by_the_written_number(spark):
+    lines = ['{"a": 1234567890123456789012345678901234567890123}', '{"b": 12345678901234567890.0}', '{"c": 1e2}', '{"d": -7}']
+    feed = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    kinds = {r[0]: r[1] for r in rows_of(card_feed.key_profile(feed))}
+    assert kinds == {"a": ["integer"], "b": ["fraction"], "c": ["fraction"], "d": ["integer"]}
+
+
 def test_rejects_by_reason(spark, duck, tables_dir, feed):
     check_against_sql(cards.card_json_rejects_by_reason(spark, tables_dir), duck, cards.JSON_REJECTS_BY_REASON_SQL)
     got = dict(rows_of(card_feed.reject_reasons(feed)))

@@ -32,6 +32,8 @@ EXAMPLES = [
     ("PT15M", 900), ("PT1H30M", 5400), ("P1DT2H", 93600), ("P1W", 604800),
     ("PT0.5H", 1800), ("PT0,5H", 1800), ("PT1.9S", 1), ("-PT1.9S", -1), ("PT0S", 0),
     ("+PT1M", 60), ("PT2700S", 2700), ("P2D", 172800),
+    ("PT99999999999999S", 99999999999999), ("PT0.00027777777778H", 1), ("PT0.0166666666667M", 1), ("P0.00001157407408D", 1),
+    ("PT0.5M29.5S", 59), ("PT0.3333333333H0.3333333333S", 1200), ("-P1.5W", -907200), ("PT9223372036854775808S", None),
     ("PT", None), ("P", None), ("P1M", None), ("P1Y", None), ("15 min", None), ("pt5m", None),
     (" PT5M", None), ("PT1H30", None), ("PT5M ", None), ("PTM", None), ("PT1M1H", None),
 ]

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.config import run_folder
 from tessera.functions.periods import utc_date_of_epoch
+from tessera.operators.quantiles import exact_quantiles
+from tessera.operators.similar_text import similar_pairs
 from tessera.sources.tables import read_table
 
 CARD = ["user_id", "card_num"]
@@ -20,6 +22,40 @@ GAP_SECONDS = 600
 LEAST_PURCHASES = 3
 
 
+def unusual_purchases(tx: DataFrame, q: str = "0.99") -> DataFrame:
+    """Purchases above the ``q``-quantile of their category's amounts, with that limit and the median.
+
+    Categories are told apart without regard to case and outer spaces.
+    Refunds, and rows without a category, don't count; equal rows count once.
+    """
+    name = F.lower(F.trim("category"))
+    purchases = tx.where((F.col("amount") > 0) & (name != "")).distinct().withColumn("name", name)
+    cents = purchases.select("name", (F.col("amount") * 100).cast("bigint").alias("cents"))
+    amount = (F.col("value").cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+    limits = exact_quantiles(cents, "name", "cents", ["0.5", q]).groupBy("name").agg(
+        F.max(F.when(F.col("fraction") == "0.5", amount)).alias("median_amount"), F.max(F.when(F.col("fraction") == q, amount)).alias("limit_amount")
+    )
+    return purchases.join(limits, "name").where("amount > limit_amount").select(*tx.columns, "median_amount", "limit_amount")
+
+
+def merchant_name(text: Column) -> Column:
+    """A merchant's name in lower case, with single spaces between words."""
+    return F.trim(F.regexp_replace(F.lower(text), " +", " "))
+
+
+def merchant_lookalikes(tx: DataFrame) -> DataFrame:
+    """Pairs of merchant names that differ in at most a fifth of their characters, the more frequent name first."""
+    names = tx.select(merchant_name(F.col("merchant")).alias("name")).where("name != ''").groupBy("name").agg(F.count(F.lit(1)).alias("transactions"))
+    pairs = similar_pairs(names, "name")
+    for side in ("left", "right"):
+        pairs = pairs.join(names.select(F.col("name").alias(side), F.struct((-F.col("transactions")).alias("order"), "name", "transactions").alias(f"{side}_name")), side)
+    first, second = F.least("left_name", "right_name"), F.greatest("left_name", "right_name")
+    return pairs.select(
+        first["name"].alias("merchant"), second["name"].alias("other_merchant"), "distance",
+        first["transactions"].alias("transactions"), second["transactions"].alias("other_transactions"),
+    )
+
+
 def monthly_trend(tx: DataFrame) -> DataFrame:
     """Spend per (user, category) in every calendar month of the feed, next to the month before.
 
@@ -122,6 +158,14 @@ def card_category_repair_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_repaired(read_table(spark, tables_dir, "card_transactions"), run_folder(spark, "repaired_transactions"))
 
 
+def card_unusual_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return unusual_purchases(read_table(spark, tables_dir, "card_transactions"))
+
+
+def card_merchant_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merchant_lookalikes(read_table(spark, tables_dir, "card_transactions"))
+
+
 # Reference SQL (DuckDB dialect) over a view named card_transactions.
 
 MONTHLY_TREND_SQL = """
@@ -164,3 +208,9 @@ SELECT user_id, card_num, merchant, coalesce(t.own, c.own) AS category, amount,
        CASE WHEN t.own IS NOT NULL THEN 'given' WHEN c.own IS NOT NULL THEN 'merchant' ELSE 'none' END AS category_source
 FROM t LEFT JOIN c ON c.name = t.name AND c.place = 1
 """
+
+UNUSUAL_PURCHASES_SQL = """
+WITH p AS (SELECT DISTINCT *, lower(trim(category, ' ')) AS name FROM card_transactions WHERE amount > 0 AND trim(category, ' ') <> ''),
+l AS (SELECT name, quantile_disc(amount, 0.5) AS median_amount, quantile_disc(amount, 0.99) AS limit_amount FROM p GROUP BY name)
+SELECT user_id, card_num, merchant, category, amount, ts, median_amount, limit_amount FROM p JOIN l USING (name) WHERE amount > limit_amount
+"""

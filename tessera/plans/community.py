@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.config import run_folder
-from tessera.plans.marketplace import is_post, is_reply
+from tessera.plans.marketplace import is_post, is_reply, post_first_reply_delay
 from tessera.sources.tables import read_table
 
 
@@ -28,6 +28,25 @@ def weekly_cohort_retention(actions: DataFrame) -> DataFrame:
     return users.withColumn("cohort_users", size).withColumn("pct_users", F.col("users") * 100.0 / F.col("cohort_users"))
 
 
+def post_answer_curve(actions: DataFrame) -> DataFrame:
+    """Share of posts answered within n calendar days, for every n after which a post got its first reply.
+
+    An unanswered post counts as followed until the log's last day, and only
+    up to then. So each day's share is that of the posts still waiting, and
+    the shares still unanswered multiply. The windows run over one row for each number of days.
+    """
+    last_day = actions.agg(F.to_date(F.max("action_ts"))).scalar()
+    waits = post_first_reply_delay(actions).select(
+        F.date_diff(F.coalesce(F.to_date("first_reply_ts"), last_day), F.to_date("post_ts")).alias("days_after"),
+        F.col("first_reply_ts").isNotNull().alias("replied"),
+    )
+    days = waits.groupBy("days_after").agg(F.count(F.lit(1)).alias("posts"), F.count_if("replied").alias("answered"))
+    by_day = Window.orderBy("days_after")
+    days = days.withColumn("followed", F.sum("posts").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    waiting = F.product(1 - F.col("answered") / F.col("followed")).over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return days.withColumn("pct_answered", 100 * (1 - waiting)).where("answered > 0").select("days_after", "followed", "answered", "pct_answered")
+
+
 def credited_replies(actions: DataFrame) -> DataFrame:
     """Every reply with ``seller_id``, the user who made the item's latest post at or before it; NULL if none did.
 
@@ -80,6 +99,10 @@ def run_weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFra
     return weekly_cohort_retention(read_table(spark, tables_dir, "marketplace_actions"))
 
 
+def run_post_answer_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return post_answer_curve(read_table(spark, tables_dir, "marketplace_actions"))
+
+
 def marketplace_seller_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_seller_tables(read_table(spark, tables_dir, "marketplace_actions"), run_folder(spark, "marketplace_sellers"))
 
@@ -95,6 +118,17 @@ SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_later, c
 FROM a JOIN f USING (user_id) JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_users
 """
 
+ANSWER_CURVE_SQL = """
+WITH t AS (SELECT * FROM marketplace_actions WHERE item_id IS NOT NULL AND action_ts IS NOT NULL),
+p AS (SELECT DISTINCT item_id, action_ts, user_id FROM t WHERE action_type = 'P'),
+w AS (SELECT p.*, min(r.action_ts) AS reply FROM p LEFT JOIN t r ON r.item_id = p.item_id AND r.action_type = 'R' AND r.action_ts >= p.action_ts GROUP BY ALL),
+d AS (SELECT date_diff('day', CAST(action_ts AS DATE), CAST(coalesce(reply, (SELECT max(action_ts) FROM marketplace_actions)) AS DATE)) AS days_after,
+             count(*) AS posts, count(reply) AS answered FROM w GROUP BY 1),
+f AS (SELECT *, sum(posts) OVER (ORDER BY days_after DESC) AS followed FROM d)
+SELECT days_after, followed, answered, 100 * (1 - (SELECT product(1 - e.answered / e.followed) FROM f e WHERE e.days_after <= f.days_after)) AS pct_answered
+FROM f WHERE answered > 0
+"""
+
 SELLERS_SQL = """
 WITH t AS (SELECT * FROM marketplace_actions WHERE item_id IS NOT NULL AND action_ts IS NOT NULL),
 p AS (SELECT item_id, action_ts, max(user_id) AS seller_id FROM t WHERE action_type = 'P' GROUP BY ALL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,7 @@ CASES = [
     (c.card_monthly_trend, c.MONTHLY_TREND_SQL),
     (c.card_rapid_use_alerts, c.RAPID_USE_SQL),
     (c.card_category_repair_job, c.CATEGORY_REPAIR_SQL),
+    (c.card_unusual_purchases, c.UNUSUAL_PURCHASES_SQL),
 ]
 
 
@@ -62,3 +64,44 @@ def test_repair_takes_the_merchants_usual_category(spark):
 def test_month_names_are_utc(spark):
     row = ("u", "c", "m", "food", Decimal("1"), JANUARY - 1)
     assert c.monthly_trend(spark.createDataFrame([row], SCHEMA)).first()["month"] == dt.date(2019, 12, 1)
+
+
+def test_quantiles_of_few_and_large_amounts(spark):
+    # Made-up purchases for the test.
+    amounts = ["0.01", "5.00", "5.00", "9999999999999999.99", "7.00", "-3.00"]
+    rows = [("U1", "C1", None, " Food" if i % 2 else "food ", Decimal(a), i) for i, a in enumerate(amounts)] + [("U1", "C1", "M", " ", Decimal(1), 1)]
+    got = rows_of(c.unusual_purchases(spark.createDataFrame(rows + rows[:2], SCHEMA), q="0.8"))
+    assert [r[4:] for r in got] == [(Decimal("9999999999999999.99"), 3, Decimal("5.00"), Decimal("7.00"))]
+    assert rows_of(c.unusual_purchases(spark.createDataFrame([], SCHEMA))) == []
+
+
+def _distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, before = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_lookalikes_equal_all_pairs(spark):
+    # Made-up merchant names for the test.
+    rng = random.Random(6)
+    names = ["abcd", "abcde", "Caf\u00e9  Rose", "cafe rose", " CAF\u00c9 ROSE ", "aaaaaaaaaaaa", "aaaaaaaaaa", None, " "]
+    for _ in range(60):
+        word = "".join(rng.choices("abc d", k=rng.randint(4, 22)))
+        names += [word, "".join(x if rng.random() > 0.12 else rng.choice(["", "a", "xy"]) for x in word)]
+    names += names[:20]
+    tx = spark.createDataFrame([("U1", "C1", name, "food", Decimal(1), 1) for name in names], SCHEMA)
+    counts = {}
+    for name in names:
+        if name and name.split():
+            key = " ".join(x for x in name.lower().split(" ") if x)
+            counts[key] = counts.get(key, 0) + 1
+    want = set()
+    for a in counts:
+        for b in counts:
+            if (-counts[a], a) < (-counts[b], b) and (d := _distance(a, b)) <= max(len(a), len(b)) // 5:
+                want.add((a, b, d, counts[a], counts[b]))
+    got = rows_of(c.merchant_lookalikes(tx))
+    assert len(got) == len(set(got)) and set(got) == want and want

@@ -12,13 +12,14 @@ total is in fractional minutes, and the default bands are 'easy' up to
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import run_folder
-from tessera.functions.durations import duration_seconds
+from tessera.functions.durations import duration_seconds, normalize_durations
 from tessera.functions.periods import as_date
 from tessera.functions.rules import band
 from tessera.operators.rows import rebalance_by, rows_where
@@ -66,6 +67,29 @@ def duration_errors(recipes: DataFrame) -> DataFrame:
                       ["url", "batch_date", "cookTime", "prepTime", "bad_field"])
 
 
+def loose_seconds(text: str) -> int | None:
+    """Seconds of a duration that people write though the format doesn't allow it: '15 min', 'pt5m', 'PT1H30'.
+
+    Numbers go with the letter behind them; one at the end without a letter
+    counts in the unit below the one before it. NULL if a unit isn't known,
+    or is a month.
+    """
+    units, total, last = "dhms", 0.0, None
+    found = [] if re.match("P[^T]*M", text) else re.findall(r"([0-9]+(?:[.,][0-9]+)?)\s*([a-z]*)", text.lower())
+    for number, unit in found:
+        place = units.find(unit[0]) if unit else None if last is None else last + 1
+        if place is None or not 0 <= place < len(units) or unit.startswith("mo"):
+            return None
+        total += float(number.replace(",", ".")) * (86400, 3600, 60, 1)[place]
+        last = place
+    return int(total) if found else None
+
+
+def duration_repairs(recipes: DataFrame) -> DataFrame:
+    """The recipes of :func:`duration_errors` with the seconds that a loose reading of their durations gives."""
+    return normalize_durations(duration_errors(recipes), ["cookTime", "prepTime"], parse=loose_seconds)
+
+
 def difficulty(recipes: DataFrame, bands=BANDS, inclusive: bool = True) -> DataFrame:
     """Each usable recipe with its durations, total minutes and band (NULL when a duration is)."""
     d = with_durations(recipes)
@@ -168,6 +192,10 @@ def recipe_duration_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duration_errors(_recipes(spark, tables_dir))
 
 
+def recipe_duration_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duration_repairs(_recipes(spark, tables_dir))
+
+
 def recipe_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
     return difficulty(_recipes(spark, tables_dir))
 

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Every line of the text files under ``path`` with its file and 1-based line number.
 
-    Trailing carriage returns are kept, as a literal reader of the files
-    would see them only when lines end in CR LF; Spark's line reader
-    splits on LF, CR LF and CR alike.
+    Lines end at LF, CR LF or CR. With ``line_end`` they end there only:
+    given a line feed, a carriage return before it stays in its line.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.text(path, lineSep=line_end).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),

@@ -84,3 +84,10 @@ def test_normalize_durations_modes(spark):
 
     custom = rows_of(normalize_durations(df, ["b"], parse=minutes_only).orderBy("b"))
     assert sorted(r[2] for r in custom if r[2] is not None) == [300]
+
+
+def test_loose_durations(spark, tables_dir):
+    cases = {"15 min": 900, "pt5m": 300, "PT1H30": 5400, "P1M": None, "1 hour 2,5 minutes": 3750, "PT": None, "soon": None, "5": None, "3 months": None, "PT5S3": None}
+    assert {text: r.loose_seconds(text) for text in cases} == cases
+    got = rows_of(r.recipe_duration_repairs(spark, tables_dir))
+    assert len(got) == r.recipe_duration_errors(spark, tables_dir).count() and any(x[-2] or x[-1] for x in got)

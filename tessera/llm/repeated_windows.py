@@ -108,7 +108,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIM
     """
     def minimisers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, _, _, pieces, _, _, document in _slices(batches, window, minimiser):
-            yield pd.DataFrame({"key": part["key"].to_numpy()[document], "piece": pieces})
+            marks = pd.DataFrame({"document": pd.factorize(part["key"])[0][document], "piece": pieces})
+            marks = marks.groupby(["document", "piece"], sort=False).size().reset_index(name="n")
+            yield marks.assign(key=pd.unique(part["key"])[marks["document"]])[["key", "piece", "n"]]
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part, words, begins, pieces, first, last, document in _slices(batches, window, minimiser):
@@ -148,10 +150,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, minimiser: int = MINIM
             yield pd.DataFrame([x for x in out if x != NOWHERE], columns=["key", "start", "end"])
         yield pd.DataFrame(_repeated_windows(group, window), columns=["key", "start", "end"])
 
-    marks = stored(docs.select("key", "text").mapInPandas(minimisers, "key binary, piece long"), "minimisers")
-    counts = marks.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
+    marks = stored(docs.select("key", "text").mapInPandas(minimisers, "key binary, piece long, n long"), "minimisers")
+    counts = stored(marks.groupBy("piece").agg(F.sum("n").alias("total")).where("total > 1"), "repeated_minimisers")
     wanted = marks.join(counts, "piece").groupBy("key").agg(
-        F.collect_set("piece").alias("repeated"), F.collect_set(F.when(F.col("n") > crowd, F.col("piece"))).alias("crowded")
+        F.collect_set("piece").alias("repeated"), F.collect_set(F.when(F.col("total") > crowd, F.col("piece"))).alias("crowded")
     )
     pieces = docs.join(wanted, "key", "left").mapInPandas(packed, f"piece long, words binary, {SPAN}")
     bucket = F.when(F.col("words").isNull(), F.xxhash64("key", "start")).otherwise(F.coalesce("piece", F.xxhash64("words")))

@@ -38,8 +38,14 @@ RANK = {word: math.log10(rank) for rank, word in enumerate(COMMON, 2)}
 LONGEST_WORD = 24
 CORPUS_WORDS = 50_000
 WORD = re.compile(r"[^\W\d_]{3,%d}" % LONGEST_WORD)
-KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
-NEIGHBOURS = {pair for row in KEY_ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
+# Rows and columns of keys, and the alphabet.
+KEY_LINES = (
+    "1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "1qaz", "2wsx", "3edc", "4rfv", "5tgb", "6yhn", "7ujm", "8ik", "9ol", "0p",
+    "abcdefghijklmnopqrstuvwxyz",
+)
+LONGEST_BLOCK = 12
+WALK_COST, REPEAT_COST = 2.0, 0.7
+NEIGHBOURS = {pair for row in KEY_LINES for line in (row, row[::-1]) for pair in zip(line, line[1:], strict=False)}
 LEET = str.maketrans("@4310$57", "aaeiosst")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
@@ -48,32 +54,41 @@ def guess_cost(value: str, ranks: dict[str, float] = RANK) -> float:
     """Decimal logarithm of the guesses that the cheapest way to build ``value`` takes.
 
     Dynamic programming over prefixes. A prefix ends in a common word (also
-    with digits for letters), a date, a run of one character, a walk along a
-    keyboard row or the alphabet, or one more character of brute force. ``ranks`` has the
-    decimal logarithm of each common word's rank.
+    with digits for letters), a date, a walk along keyboard rows, columns or
+    the alphabet, a block that repeats, or one more character of brute force.
+    Walks and repeats cost the same at any length. ``ranks`` has the decimal
+    logarithm of each common word's rank.
     """
     low = value.lower()
     plain = low.translate(LEET)
-    dates = {(m.end(), m.start()): 4.5 if len(m[0]) > 4 else 2.0 for at in range(len(value)) if (m := DATE.match(value, at))}
-    by_end: dict[int, list[tuple[int, float]]] = {}
-    for (end, start), cost in dates.items():
-        by_end.setdefault(end, []).append((start, cost))
-    best, run, walk = [0.0], 0, 0
+    dates: dict[int, list[tuple[int, float]]] = {}
+    for at in range(len(value)):
+        if m := DATE.match(value, at):
+            dates.setdefault(m.end(), []).append((at, 4.5 if len(m[0]) > 4 else 2.0))
+    brute = [math.log10(10 if char.isdigit() else 26 if char.isalpha() else 33) for char in value]
+    best, walk, before_walk = [0.0], 1, math.inf
+    # For each length of a block: how far it has repeated, and the cheapest start of what repeats, by end.
+    same, starts = [0] * (LONGEST_BLOCK + 1), [[math.inf] * (len(value) + 1) for _ in range(LONGEST_BLOCK + 1)]
+    blocks: dict[str, float] = {value: math.inf}
     for end in range(1, len(value) + 1):
-        char = value[end - 1]
-        run = run if end > 1 and char == value[end - 2] else end - 1
-        walk = walk if end > 1 and (low[end - 2], low[end - 1]) in NEIGHBOURS else end - 1
-        alphabet = 10 if char.isdigit() else 26 if char.isalpha() else 33
-        cost = best[end - 1] + math.log10(alphabet)
-        if end - run >= 3:
-            cost = min(cost, best[run] + math.log10(alphabet * (end - run)))
-        if end - walk >= 3:
-            cost = min(cost, best[walk] + math.log10(40 * (end - walk)))
+        cost = best[end - 1] + brute[end - 1]
+        walk, before_walk = (walk + 1, before_walk) if end > 1 and (low[end - 2], low[end - 1]) in NEIGHBOURS else (1, math.inf)
+        if walk >= 3:
+            before_walk = min(before_walk, best[end - 3])
+            cost = min(cost, before_walk + WALK_COST)
+        for size in range(1, min(LONGEST_BLOCK, end - 1) + 1):
+            same[size] = same[size] + 1 if value[end - 1] == value[end - 1 - size] else 0
+            if same[size] >= size:
+                starts[size][end] = min(best[end - 2 * size], starts[size][end - size])
+                block = value[end - size:end]
+                if block not in blocks:
+                    blocks[block] = guess_cost(block, ranks)
+                cost = min(cost, starts[size][end] + blocks[block] + REPEAT_COST)
         for start in range(max(0, end - LONGEST_WORD), end - 2):
             for word, extra in ((low[start:end], 0.0), (plain[start:end], 0.6)):
                 if word in ranks:
                     cost = min(cost, best[start] + ranks[word] + extra + 0.3 * (value[start:end] != low[start:end]))
-        for start, of_date in by_end.get(end, ()):
+        for start, of_date in dates.get(end, ()):
             cost = min(cost, best[start] + of_date)
         best.append(cost)
     return best[-1]
@@ -113,8 +128,9 @@ def find_spans(text: str, least_cost: float = 8.0, ranks: dict[str, float] = RAN
     if any(hint in low for hint in CONTEXT_HINTS):
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            covered = any(a < end and start < b for a, _, b in spans)
-            if not covered and guess_cost(m[1], ranks) >= least_cost:
+            # A fixed pattern may stop at a character inside the value; then the whole value is a span of its own.
+            covered = max((b for a, _, b in spans if a < end and start < b), default=start)
+            if any(map(str.isalnum, text[covered:end])) and guess_cost(m[1], ranks) >= least_cost:
                 spans.append((start, 3, end))
     return sorted(spans)
 
@@ -125,8 +141,9 @@ def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
     Positions count code points, the end is exclusive. Kinds ``assign``,
     ``access`` and ``hex`` follow fixed patterns; ``value`` is what follows
     the name of a credential and takes 10 to the ``least_cost`` guesses or
-    more, by someone who knows the words that are frequent in ``docs``. NULL and empty texts have none. A column ``secrets`` in ``docs``
-    is replaced.
+    more, by someone who knows the words that are frequent in ``docs``. It may
+    overlap a pattern that has only a part of it. NULL and empty texts have
+    none. A column ``secrets`` in ``docs`` is replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import math
+import random
 
-from tessera.llm.secrets import find_secrets, find_spans, guess_cost, secret_report
+from tessera.llm.secrets import NEIGHBOURS, REPEAT_COST, WALK_COST, find_secrets, find_spans, guess_cost, secret_report
 
 
 def kinds(text):
@@ -44,7 +47,41 @@ def test_guess_costs_follow_the_cheapest_build():
     assert guess_cost("aaaaaaaaaaaa") < guess_cost("aebdcf") < guess_cost("aebdcfzkwvox")
     assert guess_cost("qwertyuiop") < 3 and guess_cost("P@ssw0rd") < 2 and guess_cost("1999-12-31") <= 4.5
     assert guess_cost("dragon1987") <= guess_cost("dragon") + 2.0
-    assert guess_cost("k7" * 5000) > 1000
+    assert guess_cost("k7" * 5000) < 5 and guess_cost("1qaz2wsx3edc") < 8
+    assert guess_cost("".join(random.Random(1).choices("abcdefghijkmnop23456789", k=5000))) > 1000
+
+
+def _least(value, ranks):
+    """The cheapest of all ways to cut ``value`` into pieces, each one tried."""
+
+    @functools.cache
+    def piece(text):
+        costs = [math.log10(10 if text.isdigit() else 26 if text.isalpha() else 33)] if len(text) == 1 else []
+        if len(text) >= 3 and all(pair in NEIGHBOURS for pair in zip(text, text[1:])):
+            costs.append(WALK_COST)
+        costs += [whole(text[:n]) + REPEAT_COST for n in range(1, len(text) // 2 + 1) if len(text) % n == 0 and text == text[:n] * (len(text) // n)]
+        if text in ranks:
+            costs.append(ranks[text])
+        return min(costs, default=math.inf)
+
+    @functools.cache
+    def whole(text):
+        return min((piece(text[:n]) + whole(text[n:]) for n in range(1, len(text) + 1)), default=0.0)
+
+    return whole(value)
+
+
+def test_guess_costs_equal_all_segmentations():
+    rng = random.Random(4)
+    ranks = {"abc": 0.5, "qaq": 1.0, "wswsa": 1.5}
+    for _ in range(400):
+        value = "".join(rng.choices(["a", "b", "q", "w", "s", "abc", "qaq", "#", "aw", "wswsa"], k=rng.randint(1, 7)))
+        assert math.isclose(guess_cost(value, ranks), _least(value, ranks)), value
+
+
+def test_values_that_a_pattern_has_in_part():
+    assert kinds("DB_PASSWORD='x9Kq27vT!zz#Lm8Pq'") == [(0, "PASSWORD='x9Kq27vT"), (3, "x9Kq27vT!zz#Lm8Pq")]
+    assert kinds("(token=x9Kq27vTzzLm8Pq)") == [(0, "token=x9Kq27vTzzLm8Pq")]
 
 
 def test_report_with_odd_rows(spark):

@@ -52,6 +52,16 @@ def _passages(lines: DataFrame, least_words: int) -> DataFrame:
     return found.where(F.col("line").isNotNull() & F.col("end").isNotNull()).select("doc", "line", (F.col("end") - F.col("line")).alias("length"))
 
 
+def _both_ways(lines: DataFrame, least_words: int) -> DataFrame:
+    """Passages from each line onwards, and back from each line.
+
+    Every line of a repeated run that holds enough words is in one of them:
+    if too few words follow it, the one back from the run's end has it.
+    """
+    back = _passages(lines.withColumn("line", -F.col("line")), least_words)
+    return _passages(lines, least_words).union(back.select("doc", (1 - F.col("line") - F.col("length")).alias("line"), "length"))
+
+
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """(doc, line) of every line in a later copy of a passage of ``least_words`` words or more.
 
@@ -61,7 +71,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     reaches the passage's length.
     """
     ranks = _repeated_lines(docs)
-    passages = stored(_passages(ranks, least_words), "passages")
+    passages = stored(_both_ways(ranks, least_words), "passages")
     longest = passages.agg(F.max("length")).first()[0] or 0
     ranks, span, named = ranks.select("doc", "line", "rank"), 1, []
     while span <= longest:
@@ -99,14 +109,15 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     removed = repeated_passages(docs.select("doc_id", "text"), least_words).groupBy("doc").agg(F.collect_set("line").alias("removed_lines"))
     removed = removed.select(F.col("doc.doc_id").alias("removed_id"), F.col("doc.text_key").alias("removed_key"), "removed_lines")
     own = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.join(removed, F.col("doc_id").eqNullSafe(F.col("removed_id")) & (F.md5("text") == F.col("removed_key")), "left")
+    packed = docs.select(F.struct(*own).alias("row"))
+    joined = packed.join(removed, F.col("row.doc_id").eqNullSafe(F.col("removed_id")) & (F.md5("row.text") == F.col("removed_key")), "left")
     gone = F.map_from_arrays("removed_lines", "removed_lines")
-    lines = F.split("text", "\n")
+    lines = F.split("row.text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.map_contains_key(gone, i)), "\n")
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept).alias("text")
+    text = F.when(F.col("removed_lines").isNull(), F.col("row.text")).otherwise(kept).alias("text")
     return joined.select(
-        *[text if c == "text" else c for c in own],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        *[text if c == "text" else F.col("row")[c].alias(c) for c in own],
+        F.when(F.col("row.text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"),
     )
 

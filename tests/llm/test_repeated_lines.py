@@ -12,15 +12,14 @@ def brute(rows, least):
     seen, gone = set(), {key: set() for key, _ in rows}
     for key in sorted(lines, key=lambda k: (k is not None, k)):
         for start in range(len(lines[key])):
-            end, words = start, 0
-            while words < least and end < len(lines[key]):
-                words += len(lines[key][end].split())
-                end += 1
-            if words >= least:
-                passage = tuple(lines[key][start:end])
-                if passage in seen:
-                    gone[key] |= set(range(start, end))
-                seen.add(passage)
+            words = 0
+            for end, line in enumerate(lines[key][start:], start + 1):
+                words += len(line.split())
+                if words >= least:
+                    passage = tuple(lines[key][start:end])
+                    if passage in seen:
+                        gone[key] |= set(range(start, end))
+                    seen.add(passage)
     return {key: (None if key not in lines else "\n".join(x for i, x in enumerate(lines[key]) if i not in gone[key]), len(gone[key])) for key, _ in rows}
 
 
@@ -36,6 +35,14 @@ def test_equals_brute_force(spark):
     assert all((r["text"], r["n_removed"]) == expected[r["doc_id"]] for r in got)
 
 
+def test_whole_run_goes(spark):
+    run = "\n".join(" ".join(f"{name}{i}" for i in range(words)) for name, words in (("a", 30), ("b", 25), ("c", 3)))
+    docs = spark.createDataFrame([(1, f"x\n{run}\ny", 5), (2, f"{run}\nz", 6)], "doc_id long, text string, removed_lines int")
+    got = delete_repeated_passages(docs).collect()
+    assert sorted((r["doc_id"], r["n_removed"], r["removed_lines"]) for r in got) == [(1, 0, 5), (2, 3, 6)]
+    assert {r["text"] for r in got} == {f"x\n{run}\ny", "z"}
+
+
 def test_nothing_repeats(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (2, "c")], "doc_id long, text string")
     assert sorted(tuple(r) for r in delete_repeated_passages(docs).collect()) == [(1, "a\nb", 2, 0), (2, "c", 1, 0)]

@@ -7,6 +7,7 @@ level, and one that too few documents hold takes all its terms with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -59,14 +60,14 @@ def _used_terms(numbers: dict[tuple[str, str], int], langs: np.ndarray):
     """
     def added(held: list[np.ndarray]) -> np.ndarray:
         rows = np.concatenate(held, axis=1)
-        rows = rows[:, np.lexsort(rows[2::-1])]
-        first = np.flatnonzero(np.concatenate([[True], (rows[:3, 1:] != rows[:3, :-1]).any(axis=0)]))
-        return np.concatenate([rows[:3, first], np.add.reduceat(rows[3:], first, axis=1)])
+        rows = rows[:, np.argsort(rows[0])]
+        first = np.flatnonzero(np.concatenate([[True], rows[0, 1:] != rows[0, :-1]]))
+        return np.concatenate([rows[:1, first], np.add.reduceat(rows[1:], first, axis=1)])
 
     def sent(rows: np.ndarray, ids: dict[bytes, int]) -> pd.DataFrame:
-        terms = np.array([*ids, b""], object)
+        source, level, term = rows[0] >> 38, rows[0] >> 32 & 63, rows[0] & 0xFFFFFFFF
         return pd.DataFrame({
-            "lang": langs[rows[0]], "source": rows[0], "term": terms[rows[1]], "level": rows[2], "documents": rows[3], "occurrences": rows[4],
+            "lang": langs[source], "source": source, "term": np.array([*ids, b""], object)[term], "level": level, "documents": rows[1], "occurrences": rows[2],
         })
 
     def used(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -74,13 +75,13 @@ def _used_terms(numbers: dict[tuple[str, str], int], langs: np.ndarray):
         held: list[np.ndarray] = []
         for part in _slices(batches):
             words = [text.encode().translate(TERM_BYTES).split() for text in part["text"]]
-            sorted_terms = sorted({word for own in words for word in own})
+            sorted_terms = sorted(set(chain.from_iterable(words)))
             if not sorted_terms:
                 continue
             place = {term: at for at, term in enumerate(sorted_terms)}
             document = np.repeat(np.arange(len(words)), [len(own) for own in words])
             uses, occurrences = np.unique(
-                document * len(place) + np.fromiter((place[word] for own in words for word in own), np.int64, len(document)), return_counts=True
+                document * len(place) + np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64, len(document)), return_counts=True
             )
             document, term = np.divmod(uses, len(place))
             # Between two terms of a document, the terms that others use share the least prefix with their neighbours.
@@ -90,7 +91,8 @@ def _used_terms(numbers: dict[tuple[str, str], int], langs: np.ndarray):
                 level += np.concatenate([[False], prefix[1:] == prefix[:-1]]) & same
             source = np.array([numbers[pair] for pair in zip(part["lang"], part["source"], strict=True)])[document]
             known = np.array([ids.setdefault(t, len(ids)) for t in sorted_terms])[term]
-            held.append(np.stack([source, known, level, np.ones_like(term), occurrences]))
+            # Source, level and term in one number: rows that agree in them add up.
+            held.append(np.stack([source << 38 | level << 32 | known, np.ones_like(term), occurrences]))
             if sum(rows.shape[1] for rows in held) > 2 * HELD_ROWS:
                 held = [added(held)]
                 if held[0].shape[1] > HELD_ROWS:
@@ -165,7 +167,8 @@ def audited_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top
 
     uses = stored(docs.mapInPandas(_used_terms(numbers, langs), USE), "term_uses")
     frequent = stored(frequent_terms(uses, least_documents), "frequent_terms")
-    counts = stored(uses.join(frequent.select("lang", "term"), ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("n")), "term_counts")
+    # The terms of a partition fit in memory; the uses needn't be sorted to meet them.
+    counts = stored(uses.join(frequent.select("lang", "term").hint("shuffle_hash"), ["lang", "term"]).groupBy("lang", "source", "term").agg(F.sum("occurrences").alias("n")), "term_counts")
 
     by_lang = frequent.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("occurrences").alias("lang_total"))
     every = spark.createDataFrame([(int(lang), number) for number, lang in enumerate(langs)], "lang int, source int")

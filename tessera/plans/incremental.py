@@ -13,9 +13,9 @@ ever counted twice.
 * :class:`LiquidityTables` keeps the item and daily liquidity fact tables.
   A batch's events land in its own partition of an event table, sorted by
   date so that Parquet row-group statistics skip dates a refresh does not
-  need; only the post dates the batch can change (from seven days before
-  its earliest event to its latest) are recomputed, and only their
-  partitions of the fact tables are replaced.
+  need; only the post dates the batch can change (those of its events and
+  the seven days before each) are recomputed, and only their partitions of
+  the fact tables are replaced.
 """
 
 from __future__ import annotations
@@ -237,36 +237,26 @@ class LiquidityTables:
             F.to_date("action_ts").alias("action_date")).distinct().withColumn("batch_id", bid)
         self._write(days, self.dates, "batch_id")
 
-        # Range of dates the batch touches (one row).
-        span = batch.where(F.col("action_ts").isNotNull()).agg(
-            F.min(F.to_date("action_ts")).alias("lo"), F.max(F.to_date("action_ts")).alias("hi")
-        ).collect()[0]
-        if span.lo is not None:
-            self._refresh(span.lo - dt.timedelta(days=HORIZON_DAYS), span.hi)
+        # An action counts for its own date and for posts up to a horizon before it.
+        self._refresh({row.action_date - dt.timedelta(days=n) for row in days.collect() for n in range(HORIZON_DAYS + 1)})
         self.log.commit(batch_id)
         batch.unpersist()
         return True
 
-    def _refresh(self, lo: dt.date, hi: dt.date) -> None:
-        """Recompute post dates ``lo..hi`` from the stored events and replace their partitions.
+    def _refresh(self, changed: set[dt.date]) -> None:
+        """Recompute the post dates ``changed`` from the stored events and replace their partitions.
 
         The recomputed item rows are kept in memory (spilling to disk) while
         both fact tables are written from them.
         """
         from pyspark import StorageLevel
 
-        horizon_end = hi + dt.timedelta(days=HORIZON_DAYS)
-        events = self._read(self.events, EVENT_SCHEMA).where(
-            F.col("event_date").between(F.lit(lo), F.lit(horizon_end))
-        )
-        items = marketplace.item_liquidity_all_items(events).where(
-            F.col("post_date").between(F.lit(lo), F.lit(hi))
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        needed = {day + dt.timedelta(days=n) for day in changed for n in range(HORIZON_DAYS + 1)}
+        events = self._read(self.events, EVENT_SCHEMA).where(F.col("event_date").isin(sorted(needed)))
+        items = marketplace.item_liquidity_all_items(events).where(F.col("post_date").isin(sorted(changed))).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self._write(items, self.items, "post_date")
-            dates = self._read(self.dates, DATES_SCHEMA).where(
-                F.col("action_date").between(F.lit(lo), F.lit(hi))
-            ).select("action_date").distinct()
+            dates = self._read(self.dates, DATES_SCHEMA).where(F.col("action_date").isin(sorted(changed))).select("action_date").distinct()
             daily = marketplace.daily_liquidity_over_dates(dates, items)
             self._write(daily, self.daily, "action_date")
         finally:

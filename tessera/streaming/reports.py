@@ -3,11 +3,10 @@
 Each function takes a streaming DataFrame of the source rows (for example
 ``spark.readStream.schema(s).parquet(landing_folder)``) and a folder for
 its checkpoint and output, runs until the input available now is
-processed, and returns the current result. Nothing is dropped as late:
-the aggregations keep one state row per output key (user, day and type,
-batch day and band), which is the size of the result itself, and the
-liquidity stream keeps its events in a date-partitioned table where only
-the last horizon plus the lateness allowance is ever recomputed.
+processed, and returns the current result. The aggregations drop nothing as
+late: they keep one state row per output key (user, day and type, batch day
+and band), which is the size of the result itself. The liquidity stream
+forgets posts and replies once nothing that counts can still come.
 """
 
 from __future__ import annotations
@@ -16,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import cards, marketplace, recipes
-from tessera.plans.incremental import LiquidityTables
-from tessera.streaming.changelog import latest, run_batches, run_update_query
+from tessera.streaming.changelog import changelog_sink, latest, run_batches, run_update_query
 
 
 def card_spend_totals(spark: SparkSession, stream: DataFrame, root: str,
@@ -64,17 +62,29 @@ def recipe_daily_summary(spark: SparkSession, stream: DataFrame, root: str) -> D
                   "batch_date date, difficulty string, avg_minutes double, recipes bigint")
 
 
-def item_liquidity(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Item liquidity within 1 and 7 days for every posted item, maintained per micro-batch.
+def item_liquidity(spark: SparkSession, stream: DataFrame, root: str, lateness: str = "10 days") -> DataFrame:
+    """Item liquidity within 1 and 7 days for every posted item, for posts and replies up to ``lateness`` late.
 
-    Each micro-batch lands its posts and replies in a date-sorted event
-    table and recomputes only the post dates it can change: seven days
-    before its earliest event through its latest. With arrivals at most L
-    days late, a post date is settled once the stream is more than 7 + L
-    days past it (:meth:`LiquidityTables.settled_through`), and no later
-    micro-batch touches it. Nothing is dropped: a row later than that
-    still refreshes its own dates.
+    The stream is joined with itself: a post waits for replies, and a reply
+    for posts that come after it. Both leave the join's state once the
+    stream is past the post's seven days and the lateness allowed. Each
+    micro-batch adds what it found to a log under its own id, so one that is
+    repeated after a restart replaces its rows. Replies later than allowed may not count.
     """
-    tables = LiquidityTables(spark, f"{root}/tables")
-    run_batches(stream, f"{root}/stream", tables.apply)
-    return tables.item_table()
+    timed = stream.where(F.col("item_id").isNotNull() & F.col("action_ts").isNotNull()).select("item_id", "action_type", F.col("action_ts").cast("timestamp").alias("at"))
+    timed = timed.withWatermark("at", lateness)
+    posts = timed.where(marketplace.is_post()).select("item_id", F.col("at").alias("post_ts"))
+    replies = timed.where(marketplace.is_reply()).select(F.col("item_id").alias("answered"), F.col("at").alias("reply_ts"))
+    in_time = F.expr("item_id = answered AND reply_ts >= post_ts AND reply_ts <= post_ts + INTERVAL 8 DAYS")
+    days = F.date_diff("reply_ts", "post_ts")
+    post_date = F.to_date("post_ts").alias("post_date")
+    answers = posts.join(replies, in_time).select(post_date, "item_id", days.alias("days"))
+    found = answers.union(posts.select(post_date, "item_id", F.lit(None).cast("int")))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        within = lambda n: F.count_if(F.col("days") <= n).alias(f"replies_{n}d")
+        changelog_sink(f"{root}/found")(batch.groupBy("post_date", "item_id").agg(within(1), within(7)), batch_id)
+
+    run_batches(found, f"{root}/stream", add)
+    log = spark.read.schema("post_date date, item_id bigint, replies_1d bigint, replies_7d bigint").parquet(f"{root}/found")
+    return log.groupBy("post_date", "item_id").agg(F.sum("replies_1d").alias("replies_1d"), F.sum("replies_7d").alias("replies_7d"))

@@ -137,3 +137,37 @@ def test_changelog_compaction(spark):
     assert got == {"a": 5, "b": 9, "c": 1}
     assert compact(spark, path, ["user_id"], ["total"], schema) == 3
     assert dict(rows_of(latest(spark, path, ["user_id"], ["total"], schema))) == got
+
+
+def test_only_dates_near_an_action_are_recomputed(spark, monkeypatch):
+    tables, changed = incremental.LiquidityTables(spark, run_folder(spark, "t_liq")), []
+    refresh = tables._refresh
+    monkeypatch.setattr(tables, "_refresh", lambda days: (changed.append(days), refresh(days)))
+    # Made-up actions two years apart for the test.
+    far = [(1, "P", dt.datetime(2019, 10, 1), 5, "ios", "false"), (2, "R", dt.datetime(2019, 10, 2), 5, "ios", "false")]
+    loads = _loads(spark, ACTIONS[:3] + far + ACTIONS[3:], SCHEMA, [4])
+    incremental.apply_batches(tables.apply, loads)
+    assert [len(days) for days in changed] == [16, 25]
+    everything = spark.createDataFrame(ACTIONS + far, SCHEMA)
+    assert_same(rows_of(tables.daily_table()), rows_of(marketplace.daily_liquidity_all_dates(everything)))
+
+
+def test_liquidity_stream_waits_and_then_forgets(spark):
+    # Made-up actions for the test; each load lands as one file.
+    at = lambda kind, day, item=5: (1, kind, dt.datetime(2017, 10, 1) + dt.timedelta(days=day), item, "ios", "false")
+    loads = [
+        [at("R", 3), at("P", 0), at("P", 0, 6)],
+        [at("P", 12, 7)],
+        [at("R", 6), at("P", 4)],  # late by 6 and 8 days
+        [at("R", 60, 8)],
+        [at("P", 61, 9)],
+        [at("R", 1, 6)],  # late by 60 days: the post is forgotten
+    ]
+    landing, root = run_folder(spark, "t_landing_liquidity"), run_folder(spark, "t_liquidity")
+    for number, rows in enumerate(loads):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{landing}/{number}")
+        if number % 2:  # two loads a run, so that runs resume
+            got = reports.item_liquidity(spark, landing_stream(spark, landing, SCHEMA), root)
+    assert sorted((day.isoformat()[5:], item, one, seven) for day, item, one, seven in rows_of(got)) == [
+        ("10-01", 5, 0, 2), ("10-01", 6, 0, 0), ("10-05", 5, 0, 1), ("10-13", 7, 0, 0), ("12-01", 9, 0, 0),
+    ]

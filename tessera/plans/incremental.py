@@ -290,13 +290,3 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER) AS day, user_id, c
        CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount, count(*) AS transactions
 FROM card_transactions WHERE ts IS NOT NULL GROUP BY ALL
 """
-
-USER_SEGMENT_SQL = """
-SELECT user_id, first_ts, last_ts,
-  CASE WHEN last_ts < TIMESTAMP '2017-08-08' THEN 'Lost'
-       WHEN last_ts < TIMESTAMP '2017-10-03' THEN 'dormant'
-       WHEN last_ts <= TIMESTAMP '2017-10-24' AND first_ts > TIMESTAMP '2017-09-05' AND last_ts <> first_ts THEN 'Repeat'
-       WHEN last_ts <= TIMESTAMP '2017-10-24' AND (last_ts = first_ts OR first_ts < TIMESTAMP '2017-08-08') THEN 'Novice'
-       ELSE 'Trail' END AS user_segment
-FROM (SELECT user_id, min(action_ts) AS first_ts, max(action_ts) AS last_ts FROM marketplace_actions GROUP BY user_id)
-"""

@@ -44,7 +44,7 @@ def test_recipe_job_reads_one_day(spark, duck, tables_dir):
 def test_marketplace_jobs(spark, duck, tables_dir):
     actions = spark.read.parquet(f"{tables_dir}/marketplace_actions.parquet")
     out = run_folder(spark, "test_lifecycle")
-    check_against_sql(jobs.marketplace_lifecycle(spark, actions, out), duck, marketplace.LIFECYCLE_SHARE_SQL)
+    assert_same(rows_of(jobs.marketplace_lifecycle(spark, actions, out)), rows_of(marketplace.lifecycle_share(actions)))
     assert spark.sql("SELECT count(*) FROM marketplace_actions").collect()[0][0] == actions.count()
     out = run_folder(spark, "test_liquidity")
     check_against_sql(jobs.marketplace_liquidity(spark, actions, out), duck, marketplace.DAILY_LIQUIDITY_SQL)

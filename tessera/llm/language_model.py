@@ -1,11 +1,16 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-The model predicts each token from the ending of the token before it. Every
-context is a restaurant whose customers are the tokens seen in it; all
-contexts share one parent restaurant, whose customers are the contexts'
-tables, and whose own parent is uniform over the vocabulary. Words are dealt
-to shards by their hash. A shard holds its words' seats in all restaurants,
-and needs of the other shards only the restaurants' totals.
+The model predicts each token from the one before it. Every word that
+something follows is a restaurant whose customers are the tokens seen after
+it. All these restaurants share one parent, which has a customer for each
+different word that a token follows, and whose own parent is uniform over the
+vocabulary.
+
+Fitting takes two shuffles. First the pairs of words are dealt by their second
+word, which gives each word its seats in the parent restaurant; then by their
+first word, which brings each restaurant together. The fitted model is a table
+of one number for each word and one for each pair seen: a text's score is the
+sum of both over its tokens.
 """
 
 from __future__ import annotations
@@ -23,24 +28,58 @@ from pyspark.sql import functions as F
 
 from tessera.llm.staging import documents, stored
 
-CONTEXTS = 64
-DISCOUNT, STRENGTH = 0.6, 20.0
+DISCOUNT, STRENGTH = 0.8, 2.0
 PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 5.0
 SAMPLES = 4
-BURN_IN = 4
+BURN_IN = 3
 DUST = 0.03
 CROWD = 100
 COMMON_WORDS = 100_000
+COMMON_PAIRS = 300_000
+SHARD_BYTES = 128 << 20
+TEXTS_AT_ONCE = 10_000
 END = b""
-SHARD = "shard int, words binary, contexts binary, counts binary"
+
+COUNTED = {"words": np.uint64, "runs": np.uint32, "contexts": np.uint64, "counts": np.uint32}
+DEALT = {
+    "contexts": np.uint64, "runs": np.uint32, "keys": np.uint64, "counts": np.uint32, "roots": np.float32,
+    "words": np.uint64, "seen": np.int64, "word_roots": np.float64,
+}
+FITTED = {"keys": np.uint64, "steps": np.uint8, "gains": np.float32, "words": np.uint64, "seen": np.int64, "values": np.float64}
+ASKED = {"words": np.uint64, "word_owners": np.uint16, "keys": np.uint64, "key_owners": np.uint16}
+ANSWERED = {"owners": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float64}
+
+
+def _schema(first: str, kinds: dict[str, type]) -> str:
+    return ", ".join([first, *(f"{name} binary" for name in kinds)])
+
+
+def _packed(kinds: dict[str, type], **arrays: np.ndarray) -> dict[str, bytes]:
+    return {name: arrays[name].astype(kind).tobytes() if name in arrays else b"" for name, kind in kinds.items()}
+
+
+def _unpacked(rows: pd.DataFrame, kinds: dict[str, type]) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(rows[name]), kind) for name, kind in kinds.items()]
 
 
 def _hash(word: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
 
 
+def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    keys = contexts * np.uint64(0x9E3779B97F4A7C15) + words
+    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return keys ^ (keys >> np.uint64(32))
+
+
+def _steps(counts: np.ndarray) -> np.ndarray:
+    """Eight steps for each doubling of a count."""
+    power = np.log2(np.maximum(counts, 1)).astype(np.int64)
+    return power * 8 + (counts.astype(np.int64) * 8 >> power) - 8
+
+
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens; for each token, which it is and its context; the texts' lengths.
+    """Hashes of the distinct tokens; for each token, which it is and which is before it; the texts' lengths.
 
     ASCII letters are lower-cased, words are runs without ASCII white space,
     and every text closes with an end token, which is also what its first
@@ -52,45 +91,30 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     rows = [[*map(number.__getitem__, (text or "").encode().lower().split()), end] for text in texts]
     lengths = np.array([len(row) for row in rows], np.int64)
     at = np.fromiter((x for row in rows for x in row), np.int32, int(lengths.sum()))
-    endings: dict[bytes, int] = {}
-    context_of = np.array([endings.setdefault(w[-3:], _hash(w[-3:]) % CONTEXTS) for w in number], np.uint8)
-    contexts = context_of[np.concatenate([[end], at[:-1]])] if len(at) else np.zeros(0, np.uint8)
-    return np.fromiter(map(_hash, number), np.uint64, len(number)), at, contexts, lengths
+    return np.fromiter(map(_hash, number), np.uint64, len(number)), at, np.concatenate([[end], at[:-1]])[:len(at)], lengths
 
 
-def _unpack(row, **kinds: str) -> list[np.ndarray]:
-    return [np.frombuffer(getattr(row, name), kind) for name, kind in kinds.items()]
+def _cuts(shard: np.ndarray, shards: int) -> list[slice]:
+    ends = np.searchsorted(shard, np.arange(shards + 1))
+    return [slice(a, b) for a, b in zip(ends, ends[1:], strict=False)]
 
 
 def _count(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """Occurrences of each word in each context, a packed row for each shard."""
+    """How often each word follows each other one, a packed row for each shard of words."""
     for batch in batches:
-        hashes, at, contexts, _ = _tokens(batch["text"].tolist())
-        pairs, counts = np.unique(at.astype(np.int64) * CONTEXTS + contexts, return_counts=True)
-        words = hashes[pairs // CONTEXTS]
-        shard = (words % np.uint64(shards)).astype(np.int64)
+        hashes, at, before, _ = _tokens(batch["text"].tolist())
+        shard = (hashes % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
-        cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-        parts = [order[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-        contexts = (pairs % CONTEXTS).astype(np.uint8)
-        yield pd.DataFrame({
-            "shard": np.arange(shards), "words": [words[p].tobytes() for p in parts],
-            "contexts": [contexts[p].tobytes() for p in parts], "counts": [counts[p].astype(np.uint32).tobytes() for p in parts],
-        })
-
-
-def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row for a shard, its pairs of word and context in order."""
-    join = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
-    words, contexts, counts = join("words", np.uint64), join("contexts", np.uint8), join("counts", np.uint32)
-    order = np.lexsort((contexts, words))
-    words, contexts, counts = words[order], contexts[order], counts[order].astype(np.int64)
-    new = np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]) if len(words) else np.zeros(0, bool)
-    first = np.flatnonzero(new)
-    total = np.add.reduceat(counts, first) if len(first) else counts
-    return pd.DataFrame({
-        "shard": rows["shard"].iloc[:1], "words": [words[first].tobytes()], "contexts": [contexts[first].tobytes()], "counts": [total.tobytes()],
-    })
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        pairs, counts = np.unique(place[at] * len(order) + before, return_counts=True)
+        runs = np.bincount(pairs // len(order), minlength=len(order))
+        ends = np.concatenate([[0], np.cumsum(runs)])
+        contexts = hashes[pairs % len(order)]
+        yield pd.DataFrame([
+            {"shard": i} | _packed(COUNTED, words=hashes[order[of]], runs=runs[of], contexts=contexts[ends[of.start]:ends[of.stop]], counts=counts[ends[of.start]:ends[of.stop]])
+            for i, of in enumerate(_cuts(shard[order], shards))
+        ])
 
 
 def _seated(dish: np.ndarray, shares: np.ndarray | None, tilt: np.ndarray, counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -159,39 +183,98 @@ def sample_tables(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.
     return tables_of(seats, counts)
 
 
-def _seat(row, totals: dict[str, np.ndarray], samples: int) -> dict[str, np.ndarray]:
-    """Sample the seats of a shard's words in one chain, and average what it predicts after the burn-in."""
-    words, contexts, counts = _unpack(row, words=np.uint64, contexts=np.uint8, counts=np.int64)
-    rng = np.random.default_rng(int(row.shard))
-    distinct, of = np.unique(words, return_inverse=True)
+def _deal(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Seat a shard's words in the parent restaurant, and send their pairs on to the shards of the first words.
+
+    Words are dealt by their hashes, so a shard's share of the vocabulary
+    tells how large the parent restaurant is while its customers choose.
+    """
+    words, runs, contexts, counts = _unpacked(rows, COUNTED)
+    own = int(rows["shard"].iloc[0])
+    words = np.repeat(words, runs)
+    order = np.lexsort((contexts, words))
+    words, contexts, counts = words[order], contexts[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])[:len(words)])
+    counts = np.add.reduceat(counts, first) if len(first) else counts
+    words, contexts = words[first], contexts[first]
+    distinct, of, customers = np.unique(words, return_inverse=True, return_counts=True)
     seen = np.bincount(of, counts, len(distinct)).astype(np.int64)
-    parent = (seen + 1) / (totals["tokens"] + totals["words"] + 1)
-    open_weight = STRENGTH + DISCOUNT * totals["tables"]
-    own, shared, tables = np.zeros(len(words)), np.zeros(len(distinct)), np.zeros(CONTEXTS)
-    seats = upper = None
-    for sweep in range(-BURN_IN, samples):
-        new = open_weight[contexts] * parent[of]
-        seats = reseat(seats or first_seats(counts, new, DISCOUNT, rng), counts, new, DISCOUNT, rng)
-        taken = tables_of(seats, counts)
-        customers = np.bincount(of, taken, len(distinct)).astype(np.int64)
-        uniform = (PARENT_STRENGTH + PARENT_DISCOUNT * totals["parent_tables"]) / (totals["words"] + 1)
-        opening = np.full(len(distinct), uniform)
-        upper = reseat(upper or first_seats(customers, opening, PARENT_DISCOUNT, rng), customers, opening, PARENT_DISCOUNT, rng)
-        above = tables_of(upper, customers)
-        parent = (customers - PARENT_DISCOUNT * above + uniform) / (PARENT_STRENGTH + totals["tables"].sum())
-        if sweep < 0:
-            continue
-        own += (counts - DISCOUNT * taken) / (STRENGTH + totals["customers"][contexts]) / samples
-        shared += parent / samples
-        tables += np.bincount(contexts, taken, CONTEXTS) / samples
-    return {"words": distinct, "seen": seen, "shared": shared, "pairs": of * CONTEXTS + contexts, "own": own, "tables": tables, "parent_tables": above.sum()}
-
-
-def _predict(model: dict[str, np.ndarray], at: np.ndarray, contexts: np.ndarray, escape: np.ndarray) -> np.ndarray:
-    """log10 probability of the model's words ``at`` in ``contexts``."""
-    wanted = at * CONTEXTS + contexts
-    pair = np.minimum(np.searchsorted(model["pairs"], wanted), len(model["pairs"]) - 1)
-    return np.log10(np.where(model["pairs"][pair] == wanted, model["own"][pair], 0) + escape[contexts] * model["shared"][at])
+    rng = np.random.default_rng(own)
+    tables, seats, taken = np.zeros(len(distinct)), None, len(distinct)
+    for sweep in range(-BURN_IN, SAMPLES):
+        new = np.full(len(distinct), (PARENT_STRENGTH + PARENT_DISCOUNT * shards * taken) / (shards * len(distinct) + 1))
+        seats = reseat(seats or first_seats(customers, new, PARENT_DISCOUNT, rng), customers, new, PARENT_DISCOUNT, rng)
+        now = tables_of(seats, customers)
+        taken = now.sum()
+        tables += now / SAMPLES if sweep >= 0 else 0
+    roots = customers - PARENT_DISCOUNT * tables
+    totals = [float(seen.sum()), float(len(distinct)), float(customers.sum()), float(tables.sum())]
+    shard = (contexts % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((contexts, shard))
+    contexts, keys, counts, pair_roots = contexts[order], _pair_keys(contexts, words)[order], counts[order], roots[of][order]
+    out = []
+    for i, part in enumerate(_cuts(shard[order], shards)):
+        followed, runs = np.unique(contexts[part], return_counts=True)
+        of_words = {"words": distinct, "seen": seen, "word_roots": roots} if i == own else {}
+        out.append({"shard": i, "totals": totals} | _packed(DEALT, contexts=followed, runs=runs, keys=keys[part], counts=counts[part], roots=pair_roots[part], **of_words))
+    return pd.DataFrame(out)
+
+
+def _fit(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Sample the seats of a shard's restaurants, and average what they predict after the burn-in.
+
+    The parent's predictions stay the same meanwhile, so averaging the
+    tables averages the predictions. A token's probability is the product of
+    what its word gets from the parent, what the word before it leaves to the
+    parent, and a gain if the pair was seen. A word's value is the logarithm
+    of its own two factors, since every token is also followed by one.
+    """
+    contexts, runs, keys, counts, roots, words, seen, word_roots = _unpacked(rows, DEALT)
+    own = int(rows["shard"].iloc[0])
+    tokens, vocabulary, guests, parent_tables = totals = np.sum(rows["totals"].tolist(), axis=0)
+    unseen = (PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1)
+    parent = (roots + unseen) / (PARENT_STRENGTH + guests)
+    distinct, of = np.unique(contexts, return_inverse=True)
+    of, counts = np.repeat(of, runs), counts.astype(np.int64)
+    several = np.flatnonzero(counts > 1)
+    alone = np.bincount(of[counts == 1], minlength=len(distinct))
+    rng = np.random.default_rng(own)
+    seats, tables, taken = None, np.ones(len(counts)), np.bincount(of, minlength=len(distinct))
+    average = np.zeros(len(several))
+    crowd, at, wanted = counts[several], of[several], parent[several]
+    for sweep in range(-BURN_IN, SAMPLES):
+        new = (STRENGTH + DISCOUNT * taken[at]) * wanted
+        seats = reseat(seats or first_seats(crowd, new, DISCOUNT, rng), crowd, new, DISCOUNT, rng)
+        now = tables_of(seats, crowd)
+        taken = alone + np.bincount(at, now, len(distinct))
+        average += now / SAMPLES if sweep >= 0 else 0
+    tables[several] = average
+    opening = STRENGTH + DISCOUNT * np.bincount(of, tables, len(distinct))
+    gains = np.log10(1 + (counts - DISCOUNT * tables) / (opening[of] * parent))
+    left = np.log10(opening / (STRENGTH + np.bincount(of, counts, len(distinct))))
+    values = np.log10((word_roots + unseen) / (PARENT_STRENGTH + guests)) + left[np.searchsorted(distinct, words)]
+    shard = (keys % np.uint64(shards)).astype(np.int64)
+    order = np.lexsort((keys, shard))
+    keys, gains, steps = keys[order], gains[order], _steps(counts)[order]
+    sizes = [np.bincount(_steps(x), minlength=512) for x in (seen, counts)]
+    return pd.DataFrame([
+        {"shard": i, "totals": totals if i == own else None, "word_sizes": sizes[0] if i == own else None, "pair_sizes": sizes[1] if i == own else None}
+        | _packed(FITTED, keys=keys[part], steps=steps[part], gains=gains[part], **({"words": words, "seen": seen, "values": values} if i == own else {}))
+        for i, part in enumerate(_cuts(shard[order], shards))
+    ])
+
+
+def _least_step(sizes: pd.Series, most: int) -> int:
+    """The lowest step from which on no more than ``most`` have their counts."""
+    return 512 - int((np.cumsum(np.sum([*sizes, np.zeros(512)], axis=0)[::-1]) <= most).sum())
+
+
+def _found(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` would be in ``sorted_keys``, and whether it is there."""
+    if not len(sorted_keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
+    return at, sorted_keys[at] == wanted
 
 
 def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -203,123 +286,103 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     empty text, which still has its end token. Rows may repeat; without
     training texts every token is unknown, of probability one.
 
-    Most tokens are among the ``COMMON_WORDS`` most frequent words, whose
-    predictions every task gets; the others travel to the shards of their
-    words and back, packed by the batch.
+    Every task gets the numbers of the most frequent words and pairs, up to
+    ``COMMON_WORDS`` and ``COMMON_PAIRS``. The others are asked for at the
+    shards that hold them; only sums for each text come back.
     """
     spark = docs.sparkSession
-    shards = max(32, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    counted = docs.where(training).select("text").mapInPandas(lambda batches: _count(batches, shards), SHARD)
-    dishes = stored(counted.groupBy("shard").applyInPandas(_merge, SHARD), "dishes")
-
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            words, contexts, counts = _unpack(row, words=np.uint64, contexts=np.uint8, counts=np.int64)
-            yield pd.DataFrame({"words": len(np.unique(words)), "customers": [np.bincount(contexts, counts, CONTEXTS)], "tables": [np.bincount(contexts, minlength=CONTEXTS) * 1.0]})
-
-    by_shard = dishes.mapInPandas(sums, "words long, customers array<double>, tables array<double>").toPandas()
-    add = lambda column: np.sum([*map(np.array, column), np.zeros(CONTEXTS)], axis=0)
-    totals = {"words": int(by_shard["words"].sum()), "customers": add(by_shard["customers"]), "tables": add(by_shard["tables"])}
-    totals |= {"tokens": int(totals["customers"].sum()), "parent_tables": totals["words"]}
-
-    def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            seated = _seat(row, totals, 1)
-            yield pd.DataFrame({"tables": [seated["tables"]], "parent_tables": float(seated["parent_tables"])})
-
-    first = dishes.mapInPandas(opened, "tables array<double>, parent_tables double").toPandas()
-    final = totals | {"tables": add(first["tables"]), "parent_tables": first["parent_tables"].sum()}
-    kinds = {"words": np.uint64, "seen": np.int64, "shared": np.float64, "pairs": np.int64, "own": np.float32}
-
-    def fitted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            seated = _seat(row, final, SAMPLES)
-            sizes = np.bincount(np.log2(seated["seen"]).astype(int) * 8 + (seated["seen"] * 8 >> np.log2(seated["seen"]).astype(int)) - 8, minlength=512)
-            yield pd.DataFrame({"shard": row.shard, "sizes": [sizes], "tables": [seated["tables"]], "mass": seated["shared"].sum(), **{k: [seated[k].astype(kind).tobytes()] for k, kind in kinds.items()}})
-
-    model = stored(dishes.mapInPandas(fitted, "shard int, sizes array<long>, tables array<double>, mass double, " + ", ".join(f"{k} binary" for k in kinds)), "restaurants")
-    seated = model.select("sizes", "tables", "mass").toPandas()
-    # What the parent restaurant and the uniform distribution get, so that all probabilities sum to one.
-    unseen = (PARENT_STRENGTH + PARENT_DISCOUNT * final["parent_tables"]) / (PARENT_STRENGTH + final["tables"].sum()) / (final["words"] + 1)
-    escape = (STRENGTH + DISCOUNT * add(seated["tables"])) / (STRENGTH + final["customers"]) / (seated["mass"].sum() + unseen)
-    sizes = np.sum([*map(np.array, seated["sizes"]), np.zeros(512)], axis=0)
-    step = 512 - int((np.cumsum(sizes[::-1]) <= COMMON_WORDS).sum())
-    least = (8 + step % 8) * 2.0 ** (step // 8) / 8
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    counted = docs.where(training).select("text").mapInPandas(lambda batches: _count(batches, shards), _schema("shard int", COUNTED))
+    dealt = counted.groupBy("shard").applyInPandas(lambda rows: _deal(rows, shards), _schema("shard int, totals array<double>", DEALT))
+    model = stored(dealt.groupBy("shard").applyInPandas(
+        lambda rows: _fit(rows, shards), _schema("shard int, totals array<double>, word_sizes array<long>, pair_sizes array<long>", FITTED)), "restaurants")
+
+    heads = model.where("totals is not null").select("totals", "word_sizes", "pair_sizes").toPandas()
+    tokens, vocabulary, guests, parent_tables = heads["totals"].iloc[0] if len(heads) else np.zeros(4)
+    unseen = math.log10((PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1) / (PARENT_STRENGTH + guests))
+    outside = math.log10(tokens + vocabulary + 1)
+    word_step, pair_step = _least_step(heads["word_sizes"], COMMON_WORDS), _least_step(heads["pair_sizes"], COMMON_PAIRS)
 
     def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for row in (row for batch in batches for row in batch.itertuples()):
-            part = dict(zip(kinds, _unpack(row, **kinds), strict=True))
-            at = np.flatnonzero(part["seen"] >= least)
-            grid = _predict(part, np.repeat(at, CONTEXTS), np.tile(np.arange(CONTEXTS), len(at)), escape) if len(at) else np.zeros(0)
-            yield pd.DataFrame({"words": [part["words"][at].tobytes()], "seen": [part["seen"][at].tobytes()], "grid": [grid.astype(np.float32).tobytes()]})
-
-    rows = model.select(*kinds).mapInPandas(common, "words binary, seen binary, grid binary").collect()
-    known, seen, grid = (np.frombuffer(b"".join(bytes(r[i]) for r in rows), kind) for i, kind in enumerate((np.uint64, np.int64, np.float32)))
-    order = np.argsort(known)
-    shared = spark.sparkContext.broadcast((known[order], seen[order], grid.reshape(-1, CONTEXTS)[order]))
-    outside = math.log10(totals["tokens"] + totals["words"] + 1)
+        for batch in batches:
+            keys, steps, gains, words, seen, values = _unpacked(batch, FITTED)
+            pairs, often = steps >= pair_step, _steps(seen) >= word_step
+            yield pd.DataFrame([_packed(FITTED, keys=keys[pairs], gains=gains[pairs], words=words[often], seen=seen[often], values=values[often])])
+
+    rows = model.select(*FITTED).mapInPandas(common, _schema("", FITTED).removeprefix(", ")).toPandas()
+    keys, _, gains, words, seen, values = _unpacked(rows, FITTED)
+    by_key, by_word = np.argsort(keys), np.argsort(words)
+    shared = spark.sparkContext.broadcast((keys[by_key], gains[by_key], words[by_word], seen[by_word], values[by_word]))
 
     def score_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, seen, grid = shared.value
-        for number, batch in enumerate(batches):
+        common_keys, gains, common_words, seen, values = shared.value
+        parts = (batch.iloc[i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
+        for number, batch in enumerate(parts):
             name = f"{TaskContext.get().partitionId()}-{number}"
-            hashes, at, contexts, lengths = _tokens(batch["text"].tolist())
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            is_known = known[place] == hashes if len(known) else np.zeros(len(hashes), bool)
-            near = is_known[at]
-            rows, n = place[at[near]], len(lengths)
+            hashes, at, before, lengths = _tokens(batch["text"].tolist())
+            n = len(lengths)
+            owner = np.repeat(np.arange(n), lengths)
+            place, is_common = _found(common_words, hashes)
+            near = is_common[at]
+            rows = place[at[near]]
+            pairs = _pair_keys(hashes[before], hashes[at])
+            pair, hit = _found(common_keys, pairs)
             yield pd.DataFrame({
-                "batch": name, "shard": -1, "doc_id": batch["doc_id"], "place": np.arange(n), "n_tokens": lengths,
+                "batch": name, "shard": -1, "doc_id": batch["doc_id"].to_numpy(), "place": np.arange(n), "n_tokens": lengths,
                 "n_known": np.bincount(owner[near], minlength=n), "base": np.bincount(owner[near], np.log10(seen[rows] + 1.0), n),
-                "score": np.bincount(owner[near], grid[rows, contexts[near]], n), "owners": None, "words": None, "contexts": None,
-            })
-            far = np.flatnonzero(~near)
-            shard = (hashes[at[far]] % np.uint64(shards)).astype(np.int64)
-            sorting = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[sorting], np.arange(shards + 1))
-            parts = [far[sorting[a:b]] for a, b in zip(cuts, cuts[1:], strict=False)]
-            yield pd.DataFrame({
-                "batch": name, "shard": np.arange(shards), "doc_id": None, "place": 0, "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0,
-                "owners": [owner[p].astype(np.uint32).tobytes() for p in parts], "words": [hashes[at[p]].tobytes() for p in parts],
-                "contexts": [contexts[p].tobytes() for p in parts],
+                "score": np.bincount(owner[near], values[rows], n) + np.bincount(owner[hit], gains[pair[hit]], n), **dict.fromkeys(ASKED),
             })
+            asked = []
+            for keys, owners in ((hashes[at[~near]], owner[~near]), (pairs[~hit], owner[~hit])):
+                shard = (keys % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+                order = np.argsort(shard, kind="stable")
+                asked.append([(keys[order[part]], owners[order[part]]) for part in _cuts(shard[order], shards)])
+            yield pd.DataFrame([
+                {"batch": name, "shard": i, "doc_id": None, "place": 0, "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0}
+                | _packed(ASKED, words=words, word_owners=word_owners, keys=keys, key_owners=key_owners)
+                for i, ((words, word_owners), (keys, key_owners)) in enumerate(zip(*asked, strict=True))
+            ])
 
     partial = stored(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        score_common, "batch string, shard int, doc_id string, place long, n_tokens long, n_known long, base double, score double, owners binary, words binary, contexts binary",
-    ), "partial_scores")
+        score_common, _schema("batch string, shard int, doc_id string, place long, n_tokens long, n_known long, base double, score double", ASKED)), "partial_scores")
 
     def score_rare(asked: pd.DataFrame, of_shard: pd.DataFrame) -> pd.DataFrame:
-        part = dict(zip(kinds, _unpack(next(of_shard.itertuples()), **kinds), strict=True)) if len(of_shard) else None
+        keys, _, gains, words, seen, values = _unpacked(of_shard, FITTED)
+        by_key, by_word = np.argsort(keys), np.argsort(words)
+        keys, gains, words, seen, values = keys[by_key], gains[by_key], words[by_word], seen[by_word], values[by_word]
         out = []
-        for row in asked.itertuples():
-            words, contexts = _unpack(row, words=np.uint64, contexts=np.uint8)
-            seen, score = np.zeros(len(words), np.uint32), np.log10(escape[contexts] * unseen)
-            if part:
-                at = np.minimum(np.searchsorted(part["words"], words), len(part["words"]) - 1)
-                hit = part["words"][at] == words
-                seen[hit] = part["seen"][at[hit]]
-                score[hit] = _predict(part, at[hit], contexts[hit], escape)
-            out.append((row.batch, row.owners, seen.tobytes(), score.astype(np.float32).tobytes()))
-        return pd.DataFrame(out, columns=["batch", "owners", "seen", "scores"])
-
-    rare = partial.where("shard >= 0 and length(words) > 0").select("batch", "shard", "owners", "words", "contexts").groupBy("shard").cogroup(
-        model.groupBy("shard")).applyInPandas(score_rare, "batch string, owners binary, seen binary, scores binary")
+        for i in range(len(asked)):
+            row = asked.iloc[i:i + 1]
+            asked_words, word_owners, asked_keys, key_owners = _unpacked(row, ASKED)
+            at, known = _found(words, asked_words)
+            value = np.full(len(at), unseen)
+            value[known] = values[at[known]]
+            pair, hit = _found(keys, asked_keys)
+            total = lambda owners, amounts=None: np.bincount(owners, amounts, TEXTS_AT_ONCE)
+            owners = np.union1d(word_owners, key_owners[hit])
+            base = total(word_owners[known], np.log10(seen[at[known]] + 1.0))
+            score = total(word_owners, value) + total(key_owners[hit], gains[pair[hit]])
+            out.append({"batch": row["batch"].iloc[0]} | _packed(ANSWERED, owners=owners, known=total(word_owners[known])[owners], base=base[owners], score=score[owners]))
+        return pd.DataFrame(out, columns=["batch", *ANSWERED])
+
+    rare = partial.where("shard >= 0 and length(words) + length(keys) > 0").select("batch", "shard", *ASKED).groupBy("shard").cogroup(
+        model.select("shard", *FITTED).groupBy("shard")).applyInPandas(score_rare, _schema("batch string", ANSWERED))
 
     def together(texts: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
         texts = texts.sort_values("place")
-        owner, seen, score = (np.frombuffer(b"".join(rare[k]), kind) for k, kind in (("owners", np.uint32), ("seen", np.uint32), ("scores", np.float32)))
+        owners, known, base, score = _unpacked(rare, ANSWERED)
         n = len(texts)
         return pd.DataFrame({
-            "doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], "n_known": texts["n_known"] + np.bincount(owner[seen > 0], minlength=n),
-            "base_score": texts["base"] + np.bincount(owner, np.log10(seen + 1.0), n) - outside * texts["n_tokens"],
-            "score": texts["score"] + np.bincount(owner, score, n),
+            "doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], "n_known": texts["n_known"] + np.bincount(owners, known, n).astype(np.int64),
+            "base_score": texts["base"] + np.bincount(owners, base, n) - outside * texts["n_tokens"],
+            "score": texts["score"] + np.bincount(owners, score, n),
         })
 
     scored = partial.where("shard < 0").select("batch", "place", "doc_id", "n_tokens", "n_known", "base", "score").groupBy("batch").cogroup(
         rare.groupBy("batch")).applyInPandas(together, "doc_id string, n_tokens long, n_known long, base_score double, score double")
     return scored.select(
-        F.col("doc_id").cast("long"), "n_tokens", "n_known", F.lit(totals["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
+        F.col("doc_id").cast("long"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

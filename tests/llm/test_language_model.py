@@ -50,15 +50,48 @@ def test_scores(spark, monkeypatch, common):
     assert held_out["score"].sum() > held_out["base_score"].sum() * 0.9 and (got["score"] < 0).all()
 
 
-def test_probabilities_sum_to_one(spark):
-    words = [f"{i}zzz" for i in range(30)]  # one ending, so all are followed by the same context
-    train = [(i, " ".join(random.Random(i).choices(words, k=30))) for i in range(20)]
-    asked = ["", *words, "newzzz", *(f"1zzz {w}" for w in [*words, "newzzz"])]
-    docs = spark.createDataFrame(train + [(100 + i, text) for i, text in enumerate(asked)], "doc_id long, text string")
-    score = {r["doc_id"]: 10 ** r["score"] for r in score_texts(docs, F.col("doc_id") < 100).collect()}
-    chance = {text: score[100 + i] for i, text in enumerate(asked)}
-    ends = sum(chance[w] for w in asked[1:32]) / (1 - chance[""])
-    assert sum(chance[w] for w in asked[32:]) / chance["1zzz"] == pytest.approx(1 - ends, rel=1e-4)
+def _chances(spark, train: list[str], asked: list[str]) -> dict[str, float]:
+    rows = [*enumerate(train), *((1000 + i, text) for i, text in enumerate(asked))]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000).collect()
+    by_id = {r["doc_id"]: 10 ** r["score"] for r in scores}
+    return {text: by_id[1000 + i] for i, text in enumerate(asked)}
+
+
+def test_the_chances_of_all_texts_sum_to_one(spark):
+    words = [f"w{i}" for i in range(9)]
+    known = [*words, "new"]
+    train = [" ".join(random.Random(i).choices(words, weights=range(1, 10), k=30)) for i in range(20)]
+    chance = _chances(spark, train, ["", *known, *(f"{v} {w}" for v in known for w in known)])
+    single = np.array([chance[w] for w in known])
+    # A longer text's chance follows from those of its pairs and words, and so does the sum over all lengths.
+    steps = np.array([[chance[f"{v} {w}"] / chance[w] for w in known] for v in known])
+    assert chance[""] + np.linalg.solve(np.eye(len(known)) - steps, single).sum() == pytest.approx(1, rel=1e-5)
+
+
+def test_scores_equal_a_plain_computation_where_no_seat_is_left_to_chance(spark):
+    # Every word follows one other word once, so every restaurant has one customer.
+    pairs = {("", "a"), ("a", "b"), ("b", "c"), ("c", "d"), ("d", "")}
+    m = language_model
+    unseen = (m.PARENT_STRENGTH + m.PARENT_DISCOUNT * 5) / 6
+
+    def chance(text: str) -> float:
+        words, result = ["", *text.split(), ""], 1.0
+        for before, word in zip(words, words[1:], strict=False):
+            parent = ((1 - m.PARENT_DISCOUNT) * (word in "abcd") + unseen) / (m.PARENT_STRENGTH + 5)
+            own = (1 - m.DISCOUNT) * ((before, word) in pairs)
+            result *= (own + (m.STRENGTH + m.DISCOUNT) * parent) / (m.STRENGTH + 1) if before in "abcd" else parent
+        return result
+
+    got = _chances(spark, ["a b c d"], ["", "a b", "b a", "x a", "a b c d", "d c b a"])
+    assert got == pytest.approx({text: chance(text) for text in got}, rel=1e-5)
+
+
+def test_a_known_phrase_scores_higher_than_its_words_in_another_order(spark):
+    rng = random.Random(4)
+    noise = [" ".join(rng.choices(["red", "fox", "runs", "home", "now"], k=8)) for _ in range(10)]
+    phrase = "the quick red fox runs home"
+    got = _chances(spark, [*noise, *[phrase] * 5], [phrase, "home red the runs quick fox"])
+    assert got[phrase] > 100 * got["home red the runs quick fox"]
 
 
 def test_no_training_texts(spark):

@@ -36,8 +36,8 @@ DUST = 0.03
 CROWD = 100
 COMMON_WORDS = 100_000
 COMMON_PAIRS = 300_000
-SHARD_BYTES = 128 << 20
-TEXTS_AT_ONCE = 10_000
+SHARD_BYTES = 16 << 20
+TEXTS_AT_ONCE = 2_500
 END = b""
 
 COUNTED = {"words": np.uint64, "runs": np.uint32, "contexts": np.uint64, "counts": np.uint32}

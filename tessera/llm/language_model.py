@@ -292,7 +292,7 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     """
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(32, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    shards = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
     counted = docs.where(training).select("text").mapInPandas(lambda batches: _count(batches, shards), _schema("shard int", COUNTED))
     dealt = counted.groupBy("shard").applyInPandas(lambda rows: _deal(rows, shards), _schema("shard int, totals array<double>", DEALT))
     model = stored(dealt.groupBy("shard").applyInPandas(

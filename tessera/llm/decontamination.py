@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import documents, stored
+from tessera.llm.staging import documents, keeps_other_columns, stored
 
 WINDOW = 13
 AUTOMATON_CHARS = 4_000_000
@@ -214,8 +214,12 @@ def contamination_report(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+@keeps_other_columns("text")
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without those of which benchmark windows cover a twentieth or more; the others unchanged."""
+    """``docs`` without those of which benchmark windows cover a twentieth or more; the others unchanged.
+
+    Texts without words, NULL included, stay. Repeated rows stay or go together.
+    """
     dirty = (_n_hit() > 0) & (20 * _n_hit() >= F.col("contamination.n_words"))
     return find_contamination(docs, items).where(~dirty).select(docs.columns)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import documents, stored
+from tessera.llm.staging import documents, keeps_other_columns, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -80,8 +80,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
     )
 
 
+@keeps_other_columns("doc_id", "text", "source")
 def mixed_corpus(docs: DataFrame) -> DataFrame:
-    """The rows of the mix: each document as often as it is taken, with the columns of ``docs``."""
+    """The rows of the mix: each document as often as it is taken, with the columns of ``docs``.
+
+    A NULL source is a source of its own. Texts without words, NULL included,
+    have no size and follow their source's share. Repeated rows are taken
+    equally often.
+    """
     taken = mix_sources(docs).where("repeats > 0")
     return taken.withColumn("repeats", F.explode(F.sequence(F.lit(1), F.col("repeats").cast("int")))).select(docs.columns)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.dart_minhash import COORDINATES, mixed, shingles, signatures, similarity, unit_cells
-from tessera.llm.staging import documents, stored
+from tessera.llm.staging import documents, keeps_other_columns, stored
 
 LEAST_SIMILARITY = 0.8
 BANDS = 16
@@ -209,6 +209,7 @@ def near_duplicate_classes(docs: DataFrame, least: float = LEAST_SIMILARITY) ->
     return rows.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "component", "class_id", "class_size", "links")
 
 
+@keeps_other_columns("doc_id", "text")
 def drop_near_duplicates(docs: DataFrame, least: float = LEAST_SIMILARITY) -> DataFrame:
     """One document of each class, the one with the smallest ``doc_id`` (NULL only where there is no other).
 

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import documents
+from tessera.llm.staging import documents, keeps_other_columns
 
 FEATURES = (
     "words", "word_length", "distinct_words", "upper", "digits", "sentence_marks", "other_marks", "beyond_ascii", "words_per_line",
@@ -171,8 +171,14 @@ def score_quality(docs: DataFrame, model: AdditiveModel, column: str = "score")
     return docs.withColumn(column, score("text"))
 
 
+@keeps_other_columns("doc_id", "text")
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects."""
+    """``docs`` without those that the classifier rejects; the others unchanged.
+
+    Equal texts get equal scores, so they stay or go together. A NULL text
+    is judged as the empty text, and a NULL ``doc_id`` only means that the
+    row has no label.
+    """
     scored = score_quality(docs, train_quality_model(docs, labels), "quality_of_text")
     return scored.where(F.col("quality_of_text") >= KEEP_FROM).select(docs.columns)
 

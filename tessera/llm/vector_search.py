@@ -15,6 +15,7 @@ BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
 CELL_BITS = 6
 LANES = 64
+LANE_BLOCKS = 16
 BLOCK = "block string, n int, ids binary, vectors binary, cells binary, low binary, step binary"
 QUERY = "place long, query_id long, vector binary"
 
@@ -85,7 +86,9 @@ def top_by_inner_product(vectors: DataFrame, k: int = 5, query_every: int = 50)
     ``vec_id`` and ``score``.
 
     Blocks of vectors meet blocks of queries, so each task holds one of
-    either, and passes on ``k`` rows for each query.
+    either, and passes on ``k`` rows for each query. Both are shuffled to
+    lanes of about ``LANE_BLOCKS`` blocks; the queries go to every lane and
+    are never gathered in one place.
     """
     clean = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select("vec_id", "vector")
     placed = clean.withColumn("place", F.monotonically_increasing_id())
@@ -107,8 +110,9 @@ def top_by_inner_product(vectors: DataFrame, k: int = 5, query_every: int = 50)
         content = _padded([np.frombuffer(v, np.int64) for v in rows["vector"]], wide)
         return pd.DataFrame({"asked": [np.array([rows["place"], rows["query_id"]], np.int64).tobytes()], "wanted": [content.tobytes()]})
 
+    lane_count = max(LANES, -(-blocks.count() // LANE_BLOCKS))
     asked = queries.groupBy(F.pmod(F.xxhash64("place"), F.lit(groups))).applyInPandas(packed, "asked binary, wanted binary")
-    lanes = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1))))
+    lanes = asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lane_count - 1))))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,7 +128,9 @@ def top_by_inner_product(vectors: DataFrame, k: int = 5, query_every: int = 50)
                     columns=["place", "query_id", "vec_id", "score"],
                 )
 
-    met = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(LANES)).cast("int")).join(lanes, "lane").drop("lane", "block")
+    dealt = blocks.withColumn("lane", F.pmod(F.xxhash64("block"), F.lit(lane_count)).cast("int"))
+    # Spark takes the packed queries for a small table and would broadcast them. A merge join keeps one lane's blocks at hand.
+    met = lanes.hint("merge").join(dealt, "lane").drop("lane", "block")
     found = met.mapInPandas(search, "place long, query_id long, vec_id long, score long")
     best = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -34,3 +34,9 @@ def test_non_finite_components_take_no_part(spark, tmp_path):
     rows = [(0, [0.5, 0.25]), (50, [float("nan"), 1.0]), (1, [float("inf"), 1.0]), (2, [None, 1.0]), (3, None), (4, [-0.001, 1.0])]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert [tuple(r) for r in vector_search.nearest_embeddings(spark, str(tmp_path)).collect()] == [(0, 1, 4, 128 * -1 + 64 * 256)]
+
+
+def test_queries_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(120)], "vec_id long, vector array<long>")
+    plan = vector_search.top_by_inner_product(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -9,15 +9,17 @@ replies inside one task.
 Here the same answers come from keyed aggregations and windows over a time
 hierarchy, and no window partition grows with the size of a key:
 
-1. events collapse to one row per (key, instant) with trigger and response
-   counts; map-side combining folds repeated rows before the shuffle;
-2. within each (key, minute), a running window over the distinct instants
-   settles the pairs whose two ends fall in the same minute;
-3. within each (key, day), a running window over at most 1440 minute rows
+1. within each (key, minute), a running window over the events settles the
+   pairs whose two ends fall in the same minute;
+2. within each (key, day), a running window over at most 1440 minute rows
    settles pairs split across minutes of the same day;
-4. within each key, range windows over its active days add responses on
+3. within each key, range windows over its active days add responses on
    later days, for every horizon at once.
 
+Counting does not collapse events before they are shuffled: nearly all have
+an instant of their own, and a hash table of them would grow with the file
+that a task reads.
+
 Each window is partitioned by a finer key than the one before, and the
 aggregations between them reuse the window's partitioning, so the plan has
 one shuffle per level.
@@ -33,16 +35,15 @@ from pyspark.sql import functions as F
 _UNB = Window.unboundedPreceding
 
 
-def _instants(events: DataFrame, key: str, ts: str, is_trigger, is_response, carry_max: Sequence[str]) -> DataFrame:
-    """One row per (key, instant): trigger count p, response count q, carried maxima."""
-    aggs = [
-        F.count_if(is_trigger).alias("p"),
-        F.count_if(is_response).alias("q"),
-    ] + [F.max(F.when(is_trigger, F.col(c))).alias(c) for c in carry_max]
+def _marked(events: DataFrame, key: str, ts: str, is_trigger, is_response, carry_max: Sequence[str]) -> DataFrame:
+    """Triggers and responses with their minute and day; p and q are 1 for a trigger and a response."""
+    flag = lambda condition: F.when(condition, 1).otherwise(0).cast("bigint")
     return (
         events.where(F.col(key).isNotNull() & F.col(ts).isNotNull() & (is_trigger | is_response))
-        .groupBy(F.col(key).alias("k"), F.col(ts).alias("t"))
-        .agg(*aggs)
+        .select(
+            F.col(key).alias("k"), F.col(ts).alias("t"), flag(is_trigger).alias("p"), flag(is_response).alias("q"),
+            *[F.when(is_trigger, F.col(c)).alias(c) for c in carry_max],
+        )
         .withColumn("minute", F.hour("t") * 60 + F.minute("t"))
         .withColumn("day", F.to_date(F.col("t")))
     )
@@ -70,12 +71,12 @@ def response_counts(
     horizons = sorted({int(h) for h in horizons})
     if horizons and horizons[0] < 0:
         raise ValueError("horizons must be whole days >= 0")
-    inst = _instants(events, key, ts, is_trigger, is_response, carry_max)
+    marked = _marked(events, key, ts, is_trigger, is_response, carry_max)
 
     # Level 1: pairs inside one minute. Responses at or after each instant,
-    # running from the latest instant backwards (ties included: same row).
-    w_min = Window.partitionBy("k", "day", "minute").orderBy(F.col("t").desc()).rowsBetween(_UNB, Window.currentRow)
-    lvl1 = inst.withColumn("local", F.col("p") * F.sum("q").over(w_min))
+    # running from the latest instant backwards (a range frame, so ties count).
+    w_min = Window.partitionBy("k", "day", "minute").orderBy(F.col("t").desc()).rangeBetween(_UNB, Window.currentRow)
+    lvl1 = marked.withColumn("local", F.col("p") * F.sum("q").over(w_min))
     minutes = lvl1.groupBy("k", "minute", "day").agg(
         F.sum("p").alias("p"),
         F.sum("q").alias("q"),

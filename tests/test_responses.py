@@ -65,3 +65,11 @@ def test_first_response_matches_brute_force(spark):
                          trigger_by="user_id")
     expected = [(i, t, u, f) for (i, t, u), f in firsts.items()]
     assert_same(rows_of(got), expected)
+
+
+def test_counting_shuffles_before_it_aggregates(spark, tmp_path):
+    spark.createDataFrame(_rows(n=50), SCHEMA).write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    got = response_counts(events, "item_id", "action_ts", F.col("action_type") == "P", F.col("action_type") == "R")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan[plan.rindex("Exchange"):]

@@ -17,8 +17,8 @@ BLOCK_ITEMS = 500
 # Share of a user's standing that goes on to the users they back.
 PASSED_ON = 0.85
 ERROR = 9e-4
-# Steps between looks at what is still to come.
-STEPS = 5
+# Steps between looks at what is still to come. Sums over so many steps hide cycles of 2, 3 and 6 users.
+STEPS = 6
 
 
 def items_also_replied(actions: DataFrame, k: int = 10, min_users: int = 2, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -50,6 +50,26 @@ def items_also_replied(actions: DataFrame, k: int = 10, min_users: int = 2, bloc
     )
 
 
+def _amounts(received: DataFrame, step: int) -> DataFrame:
+    """What each user got in all, in the last ``STEPS`` steps (late), in those before them (early) and in the last step."""
+    within = lambda first, last: F.coalesce(F.sum(F.when(F.col("step").between(first, last), F.col("amount"))), F.lit(0.0))
+    return received.groupBy("user_id").agg(
+        F.sum("amount").alias("amount"), within(step - STEPS + 1, step).alias("late"),
+        within(step - 2 * STEPS + 1, step - STEPS).alias("early"), within(step, step).alias("last"),
+    )
+
+
+def _still_to_come(amounts: DataFrame, passed_on: float, error: float) -> float | None:
+    """How many times its late amount everybody still gets, or None if that isn't known within ``error`` yet."""
+    ratio = F.when(F.col("early") > 0, F.col("late") / F.col("early"))
+    low, high, weight, left = amounts.agg(F.min(ratio), F.max(ratio), F.max(F.col("late") / F.col("amount")), F.sum("last")).first()
+    if not left or left * passed_on / (1 - passed_on) <= error:
+        return 0.0
+    if high < 1 and (high / (1 - high) - low / (1 - low)) * weight <= error:
+        return (high / (1 - high) + low / (1 - low)) / 2
+    return None
+
+
 def seller_standing(actions: DataFrame, passed_on: float = PASSED_ON, error: float = ERROR) -> DataFrame:
     """Standing of every user who backs another one or is backed; it adds up to 1.
 
@@ -59,9 +79,13 @@ def seller_standing(actions: DataFrame, passed_on: float = PASSED_ON, error: flo
 
     Everybody starts with 1 and passes it on, then what came in is passed on,
     and so on. Users who back nobody keep theirs: spreading it evenly only
-    scales the sum. It ends when all that is still to come is below
-    ``error``, less than that share of anybody's standing. Each step moves
-    one row for each user that something came in for.
+    scales the sum. Each step moves one row for each user that something came
+    in for; after the first, only what users with backers pass on.
+
+    If everybody got between a and b times as much in the last ``STEPS``
+    steps as in those before them, so it stays, and all that is still to come
+    lies between a / (1 - a) and b / (1 - b) times the last steps' amount.
+    The middle is added once it is within ``error`` of everybody's standing.
     """
     spark = actions.sparkSession
     root = run_folder(spark, "seller_standing")
@@ -76,17 +100,19 @@ def seller_standing(actions: DataFrame, passed_on: float = PASSED_ON, error: flo
     backs = written(backs.join(outgoing, "user_id"), "backs")
     users = backs.select("user_id").union(backs.select("seller_id")).distinct()
     moving = written(users.select("user_id", F.lit(1.0).alias("amount")), "received/step=0")
-    step, left = 0, 1.0
-    while left * passed_on / (1 - passed_on) > error:
+    step, more = 0, None
+    while more is None:
         step += 1
         received = backs.join(moving, "user_id").groupBy(F.col("seller_id").alias("user_id")).agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
         moving = written(received, f"received/step={step}")
-        if step % STEPS == 0:
-            left = moving.agg(F.sum("amount")).first()[0] or 0.0
-    total = spark.read.schema("user_id bigint, amount double").parquet(f"{root}/received").groupBy("user_id").agg(F.sum("amount").alias("amount"))
-    total = written(total, "total")
+        if step == 1:
+            everyone, backs = backs, written(backs.join(moving.select("user_id"), "user_id", "left_semi"), "passed_on")
+        if step % STEPS == 0 and step > STEPS:
+            amounts = _amounts(spark.read.schema("user_id bigint, amount double, step int").parquet(f"{root}/received"), step)
+            more = _still_to_come(amounts, passed_on, error)
+    total = written(amounts.select("user_id", (F.col("amount") + more * F.col("late")).alias("amount")), "total")
     everything = total.agg(F.sum("amount")).first()[0] or 1.0
-    backers = backs.groupBy(F.col("seller_id").alias("user_id")).agg(F.count(F.lit(1)).alias("backers"))
+    backers = everyone.groupBy(F.col("seller_id").alias("user_id")).agg(F.count(F.lit(1)).alias("backers"))
     return total.join(backers, "user_id", "left").select(
         "user_id", (F.col("amount") / everything).alias("standing"), F.coalesce("backers", F.lit(0)).alias("backers")
     )

@@ -52,6 +52,22 @@ def test_standing_solves_the_equations(spark):
         assert got[user][1] == sum(v == user for _, v in backs)
 
 
+def test_standing_takes_few_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(r, "run_folder", lambda spark, name: f"{tmp_path}/{name}")
+    rng = random.Random(4)
+    posts = [(user, "P", user) for user in range(40)]
+    r.seller_standing(_log(spark, posts + [(rng.randint(0, 59), "R", rng.randint(0, 39)) for _ in range(400)]))
+    assert len(list(tmp_path.glob("seller_standing/received/step=*"))) <= 25
+
+
+def test_standing_of_users_who_back_in_turns(spark):
+    # User 0 backs all others, who back user 0: what is passed on goes back and forth.
+    posts = [(user, "P", user) for user in range(6)]
+    got = {user: standing for user, standing, _ in rows_of(r.seller_standing(_log(spark, posts + [x for i in range(1, 6) for x in ((0, "R", i), (i, "R", 0))])))}
+    hub = (0.15 / 6 + 0.85 * 5 * 0.15 / 6) / (1 - 0.85 ** 2)
+    assert abs(got[0] / hub - 1) < 1e-3 and abs(got[3] / ((1 - hub) / 5) - 1) < 1e-3
+
+
 def test_nobody_backs_anybody(spark):
     assert rows_of(r.seller_standing(_log(spark, [(1, "P", 1), (1, "R", 1)]))) == []
     assert rows_of(r.items_also_replied(_log(spark, []))) == []

@@ -20,28 +20,34 @@ LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 class _Pieces(dict):
-    """Encoded pieces by their text; a missing piece is encoded when first asked for."""
+    """Encoded pieces by their text; a missing piece is taken from ``earlier`` pieces or encoded."""
 
-    def __init__(self, encoder: PieceEncoder, lead: str):
+    def __init__(self, encoder: PieceEncoder, lead: str, earlier: dict[str, bytes]):
         super().__init__()
-        self.encoder, self.lead = encoder, lead
+        self.encoder, self.lead, self.earlier = encoder, lead, earlier
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.encoder.encode_piece(self.lead, piece)
+        ids = self[piece] = self.earlier.pop(piece, None) or self.encoder.encode_piece(self.lead, piece)
         return ids
 
+    def renewed(self) -> _Pieces:
+        """An empty cache that still finds these pieces, but none from before them."""
+        self.earlier = {}
+        return _Pieces(self.encoder, self.lead, self)
+
 
 class PieceEncoder:
     """Gives the same ids as ``tokenizer.encode(text, add_special_tokens=False)``, faster.
 
     A byte-level BPE tokenizer never merges across the start of white space
     or from letters into punctuation, so texts are cut there and each
-    distinct piece goes through the tokenizer once. The cache is emptied
-    when it holds ``cache_size`` pieces. Tokenizers of another kind encode
-    whole texts.
+    distinct piece goes through the tokenizer once. The cache holds about
+    ``cache_size`` pieces: once half of them are new, those that were not
+    asked for since the last time are forgotten. Tokenizers of another kind
+    encode whole texts.
     """
 
-    def __init__(self, definition: str, cache_size: int = 1_000_000):
+    def __init__(self, definition: str, cache_size: int = 300_000):
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -54,15 +60,14 @@ class PieceEncoder:
         self.cache_size = cache_size
         self.model = self.tokenizer.model
         self.id_bytes = [i.to_bytes(self.dtype.itemsize, "little") for i in range(self.tokenizer.get_vocab_size())]
-        self.spaced, self.bare = _Pieces(self, " "), _Pieces(self, "")
+        self.spaced, self.bare = _Pieces(self, " ", {}), _Pieces(self, "", {})
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian integers of type ``self.dtype``."""
         if not self.cuts or any(token in text for token in self.added):
             return self._plain(text)
-        if len(self.spaced) + len(self.bare) > self.cache_size:
-            self.spaced.clear()
-            self.bare.clear()
+        if len(self.spaced) + len(self.bare) > self.cache_size // 2:
+            self.spaced, self.bare = self.spaced.renewed(), self.bare.renewed()
         if SPACE_RUN.search(text):
             return b"".join(map(self.bare.__getitem__, PIECE.findall(text)))
         lines = []

@@ -35,6 +35,15 @@ def test_special_token_text_is_encoded_whole(encoder):
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_few_pieces_are_kept_and_ids_stay_the_same(encoder):
+    small = PieceEncoder(tokenizer_definition(None), cache_size=100)
+    for i in range(300):
+        text = f"the word{i} and\n\n the {i} again word{i // 2}"
+        assert small.encode(text) == encoder.encode(text)
+        assert sum(len(x) + len(x.earlier) for x in (small.spaced, small.bare)) <= 120
+    assert " and" in small.bare or " and" in small.bare.earlier
+
+
 def test_index_finds_every_key_and_rejects_others():
     keys = [None, -5, 3, 3, *range(10, 5000, 7)]
     shard = TokenShard(shard_bytes(keys, [np.array([i], "<u2").tobytes() for i in range(len(keys))], np.dtype("<u2"), (0, 0)) + b"\n")

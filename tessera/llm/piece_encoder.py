@@ -13,12 +13,23 @@ from tokenizers import Tokenizer
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACE_RUN = re.compile(r"\s\s")
-# How byte-level vocabularies write a space.
-SPACE_BYTE = "\u0120"
+RARE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+# Byte-level vocabularies write these bytes as other characters, a space among them.
+BYTE_NAMES = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE_BYTE = chr(BYTE_NAMES[32])
+# Latin, Greek, Cyrillic and Han letters that every version of Unicode has as letters.
+is_word = re.compile("[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ一-龥]+").fullmatch
 # ASCII marks after letters never stick to them; an apostrophe may.
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
+def has_space_run(text: str) -> bool:
+    """Whether two characters of white space meet; plain searches settle it for most texts."""
+    if "  " in text or "\n\n" in text or " \n" in text or "\n " in text:
+        return True
+    return any(map(text.__contains__, RARE_SPACE)) and SPACE_RUN.search(text) is not None
+
+
 class _Pieces(dict):
     """Encoded pieces by their text; a missing piece is taken from ``earlier`` pieces or encoded."""
 
@@ -27,7 +38,7 @@ class _Pieces(dict):
         self.encoder, self.lead, self.earlier = encoder, lead, earlier
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.earlier.pop(piece, None) or self.encoder.encode_piece(self.lead, piece)
+        ids = self[piece] = self.earlier and self.earlier.pop(piece, None) or self.encoder.encode_piece(self.lead, piece)
         return ids
 
     def renewed(self) -> _Pieces:
@@ -47,7 +58,7 @@ class PieceEncoder:
     encode whole texts.
     """
 
-    def __init__(self, definition: str, cache_size: int = 300_000):
+    def __init__(self, definition: str, cache_size: int = 500_000):
         spec = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
@@ -68,7 +79,7 @@ class PieceEncoder:
             return self._plain(text)
         if len(self.spaced) + len(self.bare) > self.cache_size // 2:
             self.spaced, self.bare = self.spaced.renewed(), self.bare.renewed()
-        if SPACE_RUN.search(text):
+        if has_space_run(text):
             return b"".join(map(self.bare.__getitem__, PIECE.findall(text)))
         lines = []
         for line in text.split("\n"):
@@ -77,9 +88,12 @@ class PieceEncoder:
         return self.bare["\n"].join(lines)
 
     def encode_piece(self, lead: str, piece: str) -> bytes:
-        if piece.isascii() and (piece.isalpha() or piece.isdigit()):
-            # One pre-token, whose characters stand for themselves; it can go straight to the merges.
-            return b"".join([self.id_bytes[token.id] for token in self.model.tokenize(SPACE_BYTE + piece if lead else piece)])
+        if is_word(piece) or piece.isascii() and piece.isdigit():
+            # One pre-token; it can go straight to the merges.
+            if not piece.isascii():
+                piece = piece.encode().decode("latin-1").translate(BYTE_NAMES)
+            tokens = self.model.tokenize(SPACE_BYTE + piece if lead else piece)
+            return b"".join([self.id_bytes[token.id] for token in tokens])
         if piece.isalpha():
             return self._plain(lead + piece)
         if marked := LETTERS_THEN_MARKS.fullmatch(piece):

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tessera.llm.piece_encoder import PieceEncoder
+from tessera.llm.piece_encoder import PieceEncoder, has_space_run
 from tessera.llm.token_shards import TokenShard, encode_corpus, shard_bytes, tokenizer_definition
 
 
@@ -30,6 +30,22 @@ def test_runs_of_white_space(encoder, text):
     assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_alphabets_go_straight_to_the_merges(encoder, monkeypatch):
+    text = "déjà Ütz ciónñ œuvre Привет αλφα 中文 straße"
+    whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    fresh, slow = PieceEncoder(tokenizer_definition(None)), []
+    plain = fresh._plain
+    monkeypatch.setattr(fresh, "_plain", lambda piece: slow.append(piece) or plain(piece))
+    assert np.frombuffer(fresh.encode(text), "<u2").tolist() == whole
+    assert slow == ["\n"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(st.sampled_from("ab \n\t\x1f\xa0\u3000"), max_size=6))
+def test_runs_of_white_space_are_seen(text):
+    assert has_space_run(text) == any(a.isspace() and b.isspace() for a, b in zip(text, text[1:], strict=False))
+
+
 def test_special_token_text_is_encoded_whole(encoder):
     text = "a <|endoftext|> b's  c"
     assert np.frombuffer(encoder.encode(text), "<u2").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids

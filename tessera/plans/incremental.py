@@ -224,23 +224,18 @@ class LiquidityTables:
         """Fold one batch of actions in; False when it was already committed."""
         if batch_id in self.log.committed():
             return False
-        batch = batch.persist()
-        bid = F.lit(int(batch_id)).cast("bigint")
-        relevant = batch.where(
-            (marketplace.is_post() | marketplace.is_reply())
-            & F.col("item_id").isNotNull() & F.col("action_ts").isNotNull()
-        ).select("item_id", "action_ts", "action_type", F.to_date("action_ts").alias("event_date"),
-                 bid.alias("batch_id"))
-        (relevant.sortWithinPartitions("event_date", "item_id").write.mode("overwrite")
+        stored = batch.where(F.col("action_ts").isNotNull()).select(
+            "item_id", "action_ts", "action_type", F.to_date("action_ts").alias("event_date"), F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
+        (stored.sortWithinPartitions("event_date", "item_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.events))
-        days = batch.where(F.col("action_ts").isNotNull()).select(
-            F.to_date("action_ts").alias("action_date")).distinct().withColumn("batch_id", bid)
+        # The batch is read once; its dates come from one column of what was stored.
+        days = self._read(self.events, EVENT_SCHEMA).where(F.col("batch_id") == int(batch_id)).select(
+            F.col("event_date").alias("action_date"), "batch_id").distinct()
         self._write(days, self.dates, "batch_id")
 
         # An action counts for its own date and for posts up to a horizon before it.
         self._refresh({row.action_date - dt.timedelta(days=n) for row in days.collect() for n in range(HORIZON_DAYS + 1)})
         self.log.commit(batch_id)
-        batch.unpersist()
         return True
 
     def _refresh(self, changed: set[dt.date]) -> None:

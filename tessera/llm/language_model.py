@@ -6,22 +6,24 @@ it. All these restaurants share one parent, which has a customer for each
 different word that a token follows, and whose own parent is uniform over the
 vocabulary.
 
-Fitting takes two shuffles. First the pairs of words are dealt by their second
-word, which gives each word its seats in the parent restaurant; then by their
-first word, which brings each restaurant together. The fitted model is a table
-of one number for each word and one for each pair seen: a text's score is the
-sum of both over its tokens.
+Pairs of words travel once, dealt by their first word, which brings each
+restaurant together. They carry which texts they stand in, so the texts are
+scored where the restaurants are fitted, and no table of all pairs is kept.
+In between, the second words are dealt with their numbers of customers, seated
+in the parent restaurant, and returned.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +37,17 @@ BURN_IN = 3
 DUST = 0.03
 CROWD = 100
 COMMON_WORDS = 100_000
-COMMON_PAIRS = 300_000
+LISTED_BYTES = 8 << 20
 SHARD_BYTES = 16 << 20
-TEXTS_AT_ONCE = 2_500
+TEXTS_AT_ONCE = 2_000
 END = b""
 
-COUNTED = {"words": np.uint64, "runs": np.uint32, "contexts": np.uint64, "counts": np.uint32}
-DEALT = {
-    "contexts": np.uint64, "runs": np.uint32, "keys": np.uint64, "counts": np.uint32, "roots": np.float32,
-    "words": np.uint64, "seen": np.int64, "word_roots": np.float64,
-}
-FITTED = {"keys": np.uint64, "steps": np.uint8, "gains": np.float32, "words": np.uint64, "seen": np.int64, "values": np.float64}
-ASKED = {"words": np.uint64, "word_owners": np.uint16, "keys": np.uint64, "key_owners": np.uint16}
-ANSWERED = {"owners": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float64}
+TEXTS = {"ids": np.int64, "nameless": np.bool_, "lengths": np.int64}
+PAIRS = {"contexts": np.uint64, "runs": np.uint32, "low": np.uint16, "high": np.uint8, "words": np.uint64, "counts": np.uint32}
+PLACES = {"uses": np.uint32, "owners": np.uint16}
+GUESTS = {"words": np.uint64, "customers": np.uint32, "seen": np.uint64}
+SEATED = {"roots": np.float64, "seen": np.uint64}
+SUMS = {"owners": np.uint16, "known": np.uint32, "base": np.float64, "score": np.float32}
 
 
 def _schema(first: str, kinds: dict[str, type]) -> str:
@@ -66,18 +66,6 @@ def _hash(word: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
 
 
-def _pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    keys = contexts * np.uint64(0x9E3779B97F4A7C15) + words
-    keys = (keys ^ (keys >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return keys ^ (keys >> np.uint64(32))
-
-
-def _steps(counts: np.ndarray) -> np.ndarray:
-    """Eight steps for each doubling of a count."""
-    power = np.log2(np.maximum(counts, 1)).astype(np.int64)
-    return power * 8 + (counts.astype(np.int64) * 8 >> power) - 8
-
-
 def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct tokens; for each token, which it is and which is before it; the texts' lengths.
 
@@ -88,10 +76,14 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     number = defaultdict()
     number.default_factory = number.__len__
     end = number[END]
-    rows = [[*map(number.__getitem__, (text or "").encode().lower().split()), end] for text in texts]
-    lengths = np.array([len(row) for row in rows], np.int64)
-    at = np.fromiter((x for row in rows for x in row), np.int32, int(lengths.sum()))
-    return np.fromiter(map(_hash, number), np.uint64, len(number)), at, np.concatenate([[end], at[:-1]])[:len(at)], lengths
+    tokens, ends = array("i"), [0]
+    for text in texts:
+        tokens.extend(map(number.__getitem__, (text or "").encode().lower().split()))
+        tokens.append(end)
+        ends.append(len(tokens))
+    at = np.frombuffer(tokens, np.int32)
+    before = np.concatenate([np.array([end], np.int32), at[:-1]])
+    return np.fromiter(map(_hash, number), np.uint64, len(number)), at, before, np.diff(ends)
 
 
 def _cuts(shard: np.ndarray, shards: int) -> list[slice]:
@@ -99,22 +91,96 @@ def _cuts(shard: np.ndarray, shards: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(ends, ends[1:], strict=False)]
 
 
-def _count(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """How often each word follows each other one, a packed row for each shard of words."""
-    for batch in batches:
-        hashes, at, before, _ = _tokens(batch["text"].tolist())
-        shard = (hashes % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(shard, kind="stable")
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        pairs, counts = np.unique(place[at] * len(order) + before, return_counts=True)
-        runs = np.bincount(pairs // len(order), minlength=len(order))
-        ends = np.concatenate([[0], np.cumsum(runs)])
-        contexts = hashes[pairs % len(order)]
-        yield pd.DataFrame([
-            {"shard": i} | _packed(COUNTED, words=hashes[order[of]], runs=runs[of], contexts=contexts[ends[of.start]:ends[of.stop]], counts=counts[ends[of.start]:ends[of.stop]])
-            for i, of in enumerate(_cuts(shard[order], shards))
-        ])
+def _common_words(docs: DataFrame, size: int) -> np.ndarray:
+    """Hashes of frequent words, the most frequent first.
+
+    They travel as short numbers and all others as hashes, so it only matters
+    for the size of what travels which words are listed. Hence they are
+    counted in about ``LISTED_BYTES`` of the texts.
+    """
+    some = docs.select("text").sample(min(1.0, LISTED_BYTES / max(size, 1)), seed=0)
+    words = some.select(F.explode(F.split(F.lower("text"), r"[\x09-\x0D\x20]+")).alias("word")).groupBy("word").count()
+    listed = words.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toPandas()["word"]
+    return np.array([_hash(word.encode()) for word in listed], np.uint64)
+
+
+def _numbers(words: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """The place of each word in ``common``, from 1; 0 for the others."""
+    if not len(common):
+        return np.zeros(len(words), np.int64)
+    order = np.argsort(common)
+    at = order[np.minimum(np.searchsorted(common, words, sorter=order), len(common) - 1)]
+    return np.where(common[at] == words, at + 1, 0)
+
+
+def _packed_pairs(texts: pd.DataFrame, shards: int, common: np.ndarray) -> pd.DataFrame:
+    """Which word follows which, how often in training, and in which texts: a packed row for each shard of first words.
+
+    Each row also takes a share of the texts' ids and lengths along.
+    """
+    hashes, at, before, lengths = _tokens(texts["text"])
+    shard = (hashes % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    pairs = place[before] * len(order) + at
+    by_pair = np.argsort(pairs, kind="stable")
+    pairs, owners = pairs[by_pair], np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)[by_pair]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts = np.add.reduceat(texts["learns"].to_numpy(np.uint32)[owners], first)
+    pairs, tokens = pairs[first], np.append(first, len(pairs))
+    uses, runs = np.diff(tokens), np.bincount(pairs // len(order), minlength=len(order))
+    words, numbers = hashes[pairs % len(order)], _numbers(hashes, common)[pairs % len(order)]
+    ends = np.concatenate([[0], np.cumsum(runs)])
+    about = {"ids": texts["doc_id"].to_numpy(), "nameless": texts["nameless"].to_numpy(), "lengths": lengths}
+    rows = []
+    for i, of in enumerate(_cuts(shard[order], shards)):
+        pair = slice(ends[of.start], ends[of.stop])
+        share = slice(i * len(texts) // shards, (i + 1) * len(texts) // shards)
+        rows.append(
+            {"shard": i} | _packed(TEXTS, **{name: values[share] for name, values in about.items()})
+            | _packed(PAIRS, contexts=hashes[order[of]], runs=runs[of], low=numbers[pair] & 0xFFFF, high=numbers[pair] >> 16, words=words[pair][numbers[pair] == 0], counts=counts[pair])
+            | _packed(PLACES, uses=uses[pair], owners=owners[tokens[pair.start]:tokens[pair.stop]])
+        )
+    return pd.DataFrame(rows)
+
+
+def _deal(batches: Iterator[pd.DataFrame], shards: int, common: np.ndarray) -> Iterator[pd.DataFrame]:
+    """The packed pairs of a task's texts, some thousand texts at a time."""
+    pa.default_memory_pool().release_unused()
+    parts = (batch.iloc[i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
+    for number, texts in enumerate(parts):
+        yield _packed_pairs(texts, shards, common).assign(batch=f"{TaskContext.get().partitionId()}-{number}")
+
+
+def _pairs(dealt: pd.DataFrame, common: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's number of first words, its second words, and its different pairs.
+
+    The pairs come as the places of both words and their counts, then which
+    of them each dealt one is. All are in the order of the hashes, however
+    the rows arrive.
+    """
+    contexts, runs, low, high, others, counts = _unpacked(dealt, PAIRS)
+    numbers = low + (high.astype(np.int64) << 16)
+    words = np.empty(len(numbers), np.uint64)
+    words[numbers > 0], words[numbers == 0] = common[numbers[numbers > 0] - 1], others
+    contexts, of = np.unique(contexts, return_inverse=True)
+    words, at = np.unique(words, return_inverse=True)
+    pairs, which = np.unique(np.repeat(of, runs) * len(words) + at, return_inverse=True)
+    of, at = np.divmod(pairs, max(len(words), 1))
+    return len(contexts), words, of, at, np.bincount(which, counts, len(pairs)).astype(np.int64), which
+
+
+def _send_guests(dealt: pd.DataFrame, shards: int, common: np.ndarray) -> pd.DataFrame:
+    """How many of a shard's restaurants serve each word, and how often, for the shards of the words."""
+    _, words, _, at, counts, _ = _pairs(dealt, common)
+    customers, seen = np.bincount(at[counts > 0], minlength=len(words)), np.bincount(at, counts, len(words))
+    shard = (words % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    return pd.DataFrame([
+        {"word_shard": i, "shard": dealt["shard"].iloc[0]} | _packed(GUESTS, words=words[order[part]], customers=customers[order[part]], seen=seen[order[part]])
+        for i, part in enumerate(_cuts(shard[order], shards))
+    ])
 
 
 def _seated(dish: np.ndarray, shares: np.ndarray | None, tilt: np.ndarray, counts: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -183,98 +249,88 @@ def sample_tables(counts: np.ndarray, new: np.ndarray, discount: float, rng: np.
     return tables_of(seats, counts)
 
 
-def _deal(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """Seat a shard's words in the parent restaurant, and send their pairs on to the shards of the first words.
+def _seat_guests(guests: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """Seat a shard's words in the parent restaurant, and tell the shards that sent them.
 
     Words are dealt by their hashes, so a shard's share of the vocabulary
     tells how large the parent restaurant is while its customers choose.
     """
-    words, runs, contexts, counts = _unpacked(rows, COUNTED)
-    own = int(rows["shard"].iloc[0])
-    words = np.repeat(words, runs)
-    order = np.lexsort((contexts, words))
-    words, contexts, counts = words[order], contexts[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])])[:len(words)])
-    counts = np.add.reduceat(counts, first) if len(first) else counts
-    words, contexts = words[first], contexts[first]
-    distinct, of, customers = np.unique(words, return_inverse=True, return_counts=True)
-    seen = np.bincount(of, counts, len(distinct)).astype(np.int64)
-    rng = np.random.default_rng(own)
-    tables, seats, taken = np.zeros(len(distinct)), None, len(distinct)
+    words, customers, seen = _unpacked(guests, GUESTS)
+    distinct, of = np.unique(words, return_inverse=True)
+    customers, seen = (np.bincount(of, x, len(distinct)).astype(np.int64) for x in (customers, seen))
+    vocabulary = int((customers > 0).sum())
+    rng = np.random.default_rng(int(guests["word_shard"].iloc[0]))
+    tables, seats, taken = np.zeros(len(distinct)), None, vocabulary
     for sweep in range(-BURN_IN, SAMPLES):
-        new = np.full(len(distinct), (PARENT_STRENGTH + PARENT_DISCOUNT * shards * taken) / (shards * len(distinct) + 1))
+        new = np.full(len(distinct), (PARENT_STRENGTH + PARENT_DISCOUNT * shards * taken) / (shards * vocabulary + 1))
         seats = reseat(seats or first_seats(customers, new, PARENT_DISCOUNT, rng), customers, new, PARENT_DISCOUNT, rng)
         now = tables_of(seats, customers)
         taken = now.sum()
         tables += now / SAMPLES if sweep >= 0 else 0
     roots = customers - PARENT_DISCOUNT * tables
-    totals = [float(seen.sum()), float(len(distinct)), float(customers.sum()), float(tables.sum())]
-    shard = (contexts % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((contexts, shard))
-    contexts, keys, counts, pair_roots = contexts[order], _pair_keys(contexts, words)[order], counts[order], roots[of][order]
-    out = []
-    for i, part in enumerate(_cuts(shard[order], shards)):
-        followed, runs = np.unique(contexts[part], return_counts=True)
-        of_words = {"words": distinct, "seen": seen, "word_roots": roots} if i == own else {}
-        out.append({"shard": i, "totals": totals} | _packed(DEALT, contexts=followed, runs=runs, keys=keys[part], counts=counts[part], roots=pair_roots[part], **of_words))
-    return pd.DataFrame(out)
+    totals = [float(seen.sum()), float(vocabulary), float(customers.sum()), float(tables.sum())]
+    ends = np.cumsum([0, *guests["words"].str.len() // 8])
+    return pd.DataFrame([
+        {"shard": shard, "word_shard": guests["word_shard"].iloc[0], "totals": totals} | _packed(SEATED, roots=roots[of[a:b]], seen=seen[of[a:b]])
+        for shard, a, b in zip(guests["shard"], ends, ends[1:], strict=False)
+    ])
 
 
-def _fit(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """Sample the seats of a shard's restaurants, and average what they predict after the burn-in.
+def _score(dealt: pd.DataFrame, seated: pd.DataFrame, shards: int, common: np.ndarray) -> pd.DataFrame:
+    """Sample the seats of a shard's restaurants, and add up what they predict for the tokens of each text.
 
     The parent's predictions stay the same meanwhile, so averaging the
-    tables averages the predictions. A token's probability is the product of
-    what its word gets from the parent, what the word before it leaves to the
-    parent, and a gain if the pair was seen. A word's value is the logarithm
-    of its own two factors, since every token is also followed by one.
+    tables after the burn-in averages the predictions. A token's probability
+    is the product of what its word gets from the parent, what the word
+    before it leaves to the parent, and a gain if the pair was seen.
     """
-    contexts, runs, keys, counts, roots, words, seen, word_roots = _unpacked(rows, DEALT)
-    own = int(rows["shard"].iloc[0])
-    tokens, vocabulary, guests, parent_tables = totals = np.sum(rows["totals"].tolist(), axis=0)
+    restaurants, words, of, at, counts, which = _pairs(dealt, common)
+    order = np.argsort(words % np.uint64(shards), kind="stable")
+    roots, seen = np.empty(len(words)), np.empty(len(words))
+    roots[order], seen[order] = _unpacked(seated.sort_values("word_shard"), SEATED)
+    _, vocabulary, guests, parent_tables = totals = np.sum(seated["totals"].tolist(), axis=0)
     unseen = (PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1)
     parent = (roots + unseen) / (PARENT_STRENGTH + guests)
-    distinct, of = np.unique(contexts, return_inverse=True)
-    of, counts = np.repeat(of, runs), counts.astype(np.int64)
     several = np.flatnonzero(counts > 1)
-    alone = np.bincount(of[counts == 1], minlength=len(distinct))
-    rng = np.random.default_rng(own)
-    seats, tables, taken = None, np.ones(len(counts)), np.bincount(of, minlength=len(distinct))
+    alone = np.bincount(of[counts == 1], minlength=restaurants)
+    rng = np.random.default_rng(int(dealt["shard"].iloc[0]))
+    seats, tables, taken = None, np.minimum(counts, 1.0), np.bincount(of[counts > 0], minlength=restaurants)
     average = np.zeros(len(several))
-    crowd, at, wanted = counts[several], of[several], parent[several]
+    crowd, home, wanted = counts[several], of[several], parent[at[several]]
     for sweep in range(-BURN_IN, SAMPLES):
-        new = (STRENGTH + DISCOUNT * taken[at]) * wanted
+        new = (STRENGTH + DISCOUNT * taken[home]) * wanted
         seats = reseat(seats or first_seats(crowd, new, DISCOUNT, rng), crowd, new, DISCOUNT, rng)
         now = tables_of(seats, crowd)
-        taken = alone + np.bincount(at, now, len(distinct))
+        taken = alone + np.bincount(home, now, restaurants)
         average += now / SAMPLES if sweep >= 0 else 0
     tables[several] = average
-    opening = STRENGTH + DISCOUNT * np.bincount(of, tables, len(distinct))
-    gains = np.log10(1 + (counts - DISCOUNT * tables) / (opening[of] * parent))
-    left = np.log10(opening / (STRENGTH + np.bincount(of, counts, len(distinct))))
-    values = np.log10((word_roots + unseen) / (PARENT_STRENGTH + guests)) + left[np.searchsorted(distinct, words)]
-    shard = (keys % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((keys, shard))
-    keys, gains, steps = keys[order], gains[order], _steps(counts)[order]
-    sizes = [np.bincount(_steps(x), minlength=512) for x in (seen, counts)]
-    return pd.DataFrame([
-        {"shard": i, "totals": totals if i == own else None, "word_sizes": sizes[0] if i == own else None, "pair_sizes": sizes[1] if i == own else None}
-        | _packed(FITTED, keys=keys[part], steps=steps[part], gains=gains[part], **({"words": words, "seen": seen, "values": values} if i == own else {}))
-        for i, part in enumerate(_cuts(shard[order], shards))
-    ])
-
-
-def _least_step(sizes: pd.Series, most: int) -> int:
-    """The lowest step from which on no more than ``most`` have their counts."""
-    return 512 - int((np.cumsum(np.sum([*sizes, np.zeros(512)], axis=0)[::-1]) <= most).sum())
-
-
-def _found(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where ``wanted`` would be in ``sorted_keys``, and whether it is there."""
-    if not len(sorted_keys):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-    return at, sorted_keys[at] == wanted
+    opening = STRENGTH + DISCOUNT * np.bincount(of, tables, restaurants)
+    left = np.log10(opening / (STRENGTH + np.bincount(of, counts, restaurants)))
+    score = np.log10(parent)[at] + left[of] + np.log10(1 + (counts - DISCOUNT * tables) / (opening[of] * parent[at]))
+    known, base = (seen > 0)[at], np.log10(seen + 1)[at]
+
+    out, end = [], 0
+    for i in range(len(dealt)):
+        row = dealt.iloc[i:i + 1]
+        uses, owners = _unpacked(row, PLACES)
+        start, end = end, end + len(uses)
+        pairs = np.repeat(which[start:end], uses)
+        texts = np.flatnonzero(np.bincount(owners))
+        sums = {name: np.bincount(owners, values[pairs])[texts] for name, values in (("known", known), ("base", base), ("score", score))}
+        out.append(row[["batch", "shard", *TEXTS]].iloc[0].to_dict() | {"totals": totals} | _packed(SUMS, owners=texts, **sums))
+    return pd.DataFrame(out, columns=["batch", "shard", "totals", *TEXTS, *SUMS])
+
+
+def _together(rows: pd.DataFrame) -> pd.DataFrame:
+    """The scores of a batch of texts from what each shard adds to them."""
+    ids, nameless, lengths = _unpacked(rows.sort_values("shard"), TEXTS)
+    owners, *sums = _unpacked(rows, SUMS)
+    known, base, score = (np.bincount(owners, x, len(ids)) for x in sums)
+    tokens, vocabulary = rows["totals"].iloc[0][:2]
+    return pd.DataFrame({
+        "doc_id": pd.arrays.IntegerArray(ids.copy(), nameless.copy()), "n_tokens": lengths, "n_known": known.astype(np.int64), "train_tokens": int(tokens),
+        "base_score": base - math.log10(tokens + vocabulary + 1) * lengths, "score": score,
+    })
 
 
 def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
@@ -286,104 +342,23 @@ def score_texts(docs: DataFrame, training: F.Column) -> DataFrame:
     empty text, which still has its end token. Rows may repeat; without
     training texts every token is unknown, of probability one.
 
-    Every task gets the numbers of the most frequent words and pairs, up to
-    ``COMMON_WORDS`` and ``COMMON_PAIRS``. The others are asked for at the
-    shards that hold them; only sums for each text come back.
+    Texts are known by their place among the rows of a task, so ``docs``
+    should be a stored table, which a repeated task reads in the same order.
     """
-    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(64, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
-    counted = docs.where(training).select("text").mapInPandas(lambda batches: _count(batches, shards), _schema("shard int", COUNTED))
-    dealt = counted.groupBy("shard").applyInPandas(lambda rows: _deal(rows, shards), _schema("shard int, totals array<double>", DEALT))
-    model = stored(dealt.groupBy("shard").applyInPandas(
-        lambda rows: _fit(rows, shards), _schema("shard int, totals array<double>, word_sizes array<long>, pair_sizes array<long>", FITTED)), "restaurants")
-
-    heads = model.where("totals is not null").select("totals", "word_sizes", "pair_sizes").toPandas()
-    tokens, vocabulary, guests, parent_tables = heads["totals"].iloc[0] if len(heads) else np.zeros(4)
-    unseen = math.log10((PARENT_STRENGTH + PARENT_DISCOUNT * parent_tables) / (vocabulary + 1) / (PARENT_STRENGTH + guests))
-    outside = math.log10(tokens + vocabulary + 1)
-    word_step, pair_step = _least_step(heads["word_sizes"], COMMON_WORDS), _least_step(heads["pair_sizes"], COMMON_PAIRS)
-
-    def common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys, steps, gains, words, seen, values = _unpacked(batch, FITTED)
-            pairs, often = steps >= pair_step, _steps(seen) >= word_step
-            yield pd.DataFrame([_packed(FITTED, keys=keys[pairs], gains=gains[pairs], words=words[often], seen=seen[often], values=values[often])])
-
-    rows = model.select(*FITTED).mapInPandas(common, _schema("", FITTED).removeprefix(", ")).toPandas()
-    keys, _, gains, words, seen, values = _unpacked(rows, FITTED)
-    by_key, by_word = np.argsort(keys), np.argsort(words)
-    shared = spark.sparkContext.broadcast((keys[by_key], gains[by_key], words[by_word], seen[by_word], values[by_word]))
-
-    def score_common(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        common_keys, gains, common_words, seen, values = shared.value
-        parts = (batch.iloc[i:i + TEXTS_AT_ONCE] for batch in batches for i in range(0, len(batch), TEXTS_AT_ONCE))
-        for number, batch in enumerate(parts):
-            name = f"{TaskContext.get().partitionId()}-{number}"
-            hashes, at, before, lengths = _tokens(batch["text"].tolist())
-            n = len(lengths)
-            owner = np.repeat(np.arange(n), lengths)
-            place, is_common = _found(common_words, hashes)
-            near = is_common[at]
-            rows = place[at[near]]
-            pairs = _pair_keys(hashes[before], hashes[at])
-            pair, hit = _found(common_keys, pairs)
-            yield pd.DataFrame({
-                "batch": name, "shard": -1, "doc_id": batch["doc_id"].to_numpy(), "place": np.arange(n), "n_tokens": lengths,
-                "n_known": np.bincount(owner[near], minlength=n), "base": np.bincount(owner[near], np.log10(seen[rows] + 1.0), n),
-                "score": np.bincount(owner[near], values[rows], n) + np.bincount(owner[hit], gains[pair[hit]], n), **dict.fromkeys(ASKED),
-            })
-            asked = []
-            for keys, owners in ((hashes[at[~near]], owner[~near]), (pairs[~hit], owner[~hit])):
-                shard = (keys % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
-                order = np.argsort(shard, kind="stable")
-                asked.append([(keys[order[part]], owners[order[part]]) for part in _cuts(shard[order], shards)])
-            yield pd.DataFrame([
-                {"batch": name, "shard": i, "doc_id": None, "place": 0, "n_tokens": 0, "n_known": 0, "base": 0.0, "score": 0.0}
-                | _packed(ASKED, words=words, word_owners=word_owners, keys=keys, key_owners=key_owners)
-                for i, ((words, word_owners), (keys, key_owners)) in enumerate(zip(*asked, strict=True))
-            ])
-
-    partial = stored(docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        score_common, _schema("batch string, shard int, doc_id string, place long, n_tokens long, n_known long, base double, score double", ASKED)), "partial_scores")
-
-    def score_rare(asked: pd.DataFrame, of_shard: pd.DataFrame) -> pd.DataFrame:
-        keys, _, gains, words, seen, values = _unpacked(of_shard, FITTED)
-        by_key, by_word = np.argsort(keys), np.argsort(words)
-        keys, gains, words, seen, values = keys[by_key], gains[by_key], words[by_word], seen[by_word], values[by_word]
-        out = []
-        for i in range(len(asked)):
-            row = asked.iloc[i:i + 1]
-            asked_words, word_owners, asked_keys, key_owners = _unpacked(row, ASKED)
-            at, known = _found(words, asked_words)
-            value = np.full(len(at), unseen)
-            value[known] = values[at[known]]
-            pair, hit = _found(keys, asked_keys)
-            total = lambda owners, amounts=None: np.bincount(owners, amounts, TEXTS_AT_ONCE)
-            owners = np.union1d(word_owners, key_owners[hit])
-            base = total(word_owners[known], np.log10(seen[at[known]] + 1.0))
-            score = total(word_owners, value) + total(key_owners[hit], gains[pair[hit]])
-            out.append({"batch": row["batch"].iloc[0]} | _packed(ANSWERED, owners=owners, known=total(word_owners[known])[owners], base=base[owners], score=score[owners]))
-        return pd.DataFrame(out, columns=["batch", *ANSWERED])
-
-    rare = partial.where("shard >= 0 and length(words) + length(keys) > 0").select("batch", "shard", *ASKED).groupBy("shard").cogroup(
-        model.select("shard", *FITTED).groupBy("shard")).applyInPandas(score_rare, _schema("batch string", ANSWERED))
-
-    def together(texts: pd.DataFrame, rare: pd.DataFrame) -> pd.DataFrame:
-        texts = texts.sort_values("place")
-        owners, known, base, score = _unpacked(rare, ANSWERED)
-        n = len(texts)
-        return pd.DataFrame({
-            "doc_id": texts["doc_id"], "n_tokens": texts["n_tokens"], "n_known": texts["n_known"] + np.bincount(owners, known, n).astype(np.int64),
-            "base_score": texts["base"] + np.bincount(owners, base, n) - outside * texts["n_tokens"],
-            "score": texts["score"] + np.bincount(owners, score, n),
-        })
-
-    scored = partial.where("shard < 0").select("batch", "place", "doc_id", "n_tokens", "n_known", "base", "score").groupBy("batch").cogroup(
-        rare.groupBy("batch")).applyInPandas(together, "doc_id string, n_tokens long, n_known long, base_score double, score double")
-    return scored.select(
-        F.col("doc_id").cast("long"), "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+    shards = max(64, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    common = docs.sparkSession.sparkContext.broadcast(_common_words(docs, size))
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(F.coalesce(doc_id, F.lit(0)).alias("doc_id"), doc_id.isNull().alias("nameless"), F.coalesce(training, F.lit(False)).alias("learns"), "text")
+    # Both uses of the dealt pairs read one shuffle, as long as they take the same columns.
+    dealt = texts.mapInPandas(lambda batches: _deal(batches, shards, common.value), _schema("shard int, batch string", TEXTS | PAIRS | PLACES)).groupBy("shard")
+    guests = dealt.applyInPandas(lambda rows: _send_guests(rows, shards, common.value), _schema("word_shard int, shard int", GUESTS))
+    seated = guests.groupBy("word_shard").applyInPandas(
+        lambda rows: _seat_guests(rows, shards), _schema("shard int, word_shard int, totals array<double>", SEATED))
+    sums = dealt.cogroup(seated.groupBy("shard")).applyInPandas(
+        lambda rows, seated: _score(rows, seated, shards, common.value), _schema("batch string, shard int, totals array<double>", TEXTS | SUMS))
+    return stored(sums.groupBy("batch").applyInPandas(
+        _together, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"), "text_scores")
 
 
 def _held_out() -> F.Column:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.config import run_folder
 from tessera.llm import language_model
 from tessera.llm.language_model import sample_tables, score_texts
 
@@ -94,6 +96,16 @@ def test_a_known_phrase_scores_higher_than_its_words_in_another_order(spark):
     assert got[phrase] > 100 * got["home red the runs quick fox"]
 
 
+def test_no_table_of_pairs_is_kept(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"word{i}" for i in rng.zipf(1.3, 400) % 100_000) for _ in range(1000)]
+    work = Path(run_folder(spark, "any")).parents[1]
+    before = set(work.rglob("*.parquet"))
+    scores = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), F.col("doc_id") % 7 != 2)
+    assert scores.count() == len(texts)
+    assert sum(path.stat().st_size for path in set(work.rglob("*.parquet")) - before) < sum(map(len, texts)) / 10
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert [tuple(r)[1:4] for r in score_texts(docs, F.lit(False)).collect()] == [(3, 0, 0)]

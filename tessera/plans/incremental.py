@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans import marketplace, recipes
@@ -226,15 +226,16 @@ class LiquidityTables:
             return False
         stored = batch.where(F.col("action_ts").isNotNull()).select(
             "item_id", "action_ts", "action_type", F.to_date("action_ts").alias("event_date"), F.lit(int(batch_id)).cast("bigint").alias("batch_id"))
-        (stored.sortWithinPartitions("event_date", "item_id").write.mode("overwrite")
+        # The batch is read once; its dates are gathered while it is written.
+        seen = Observation()
+        (stored.observe(seen, F.collect_set("event_date").alias("days"))
+         .sortWithinPartitions("event_date", "item_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.events))
-        # The batch is read once; its dates come from one column of what was stored.
-        days = self._read(self.events, EVENT_SCHEMA).where(F.col("batch_id") == int(batch_id)).select(
-            F.col("event_date").alias("action_date"), "batch_id").distinct()
-        self._write(days, self.dates, "batch_id")
+        days = seen.get["days"]
+        self._write(self.spark.createDataFrame([(day, int(batch_id)) for day in days], DATES_SCHEMA), self.dates, "batch_id")
 
         # An action counts for its own date and for posts up to a horizon before it.
-        self._refresh({row.action_date - dt.timedelta(days=n) for row in days.collect() for n in range(HORIZON_DAYS + 1)})
+        self._refresh({day - dt.timedelta(days=n) for day in days for n in range(HORIZON_DAYS + 1)})
         self.log.commit(batch_id)
         return True
 

@@ -152,6 +152,20 @@ def test_only_dates_near_an_action_are_recomputed(spark, monkeypatch):
     assert_same(rows_of(tables.daily_table()), rows_of(marketplace.daily_liquidity_all_dates(everything)))
 
 
+def test_stored_events_are_read_once_per_batch(spark, monkeypatch):
+    tables, read = incremental.LiquidityTables(spark, run_folder(spark, "t_liq")), []
+    table = tables._read
+    monkeypatch.setattr(tables, "_read", lambda path, schema: (read.append(path), table(path, schema))[1])
+    # Made-up odd actions for the test: without a time or an item, repeated, and batches with no dates at all.
+    odd = [(1, "P", None, 5, "ios", "false"), (1, "P", _t("10-02 08:00:00"), None, None, None), ACTIONS[0], ACTIONS[0], (2, None, _t("10-20 08:00:00"), 5, None, None)]
+    loads = _loads(spark, odd[:1] + ACTIONS + odd, SCHEMA, [0, 1, 4, 10, 10])
+    assert incremental.apply_batches(tables.apply, loads) == [0, 1, 2, 3, 4, 5]
+    assert read.count(tables.events) == len(loads)
+    everything = spark.createDataFrame(ACTIONS + odd, SCHEMA)
+    assert_same(rows_of(tables.item_table()), rows_of(marketplace.item_liquidity_all_items(everything)))
+    assert_same(rows_of(tables.daily_table()), rows_of(marketplace.daily_liquidity_all_dates(everything)))
+
+
 def test_liquidity_stream_waits_and_then_forgets(spark):
     # Made-up actions for the test; each load lands as one file.
     at = lambda kind, day, item=5: (1, kind, dt.datetime(2017, 10, 1) + dt.timedelta(days=day), item, "ios", "false")

@@ -56,3 +56,11 @@ def test_ingredient_sets_equal_brute_force(spark):
                 want[items] = (round(share(items) * len(baskets)), round(share(items) * 100, 6), round(share(items) / chance, 6))
     assert {tuple(items): (n, round(pct, 6), round(lift, 6)) for items, n, pct, lift in got} == want and want
     assert rows_of(i.ingredient_sets(spark.createDataFrame([], FIELDS))) == []
+
+
+def test_small_sets_are_counted_without_prefix_trees(spark, monkeypatch):
+    # Made-up recipes for the test: repeated, without a url, without ingredients.
+    recipes = [("a", "salt\negg"), ("a", "salt\negg"), ("b", "egg\n2 g salt\nmilk\nsalt"), (None, "milk\negg"), ("", "milk\negg"), ("c", None), ("d", " "), ("e", "milk")]
+    monkeypatch.setattr(i, "FPGrowth", None)
+    got = rows_of(i.ingredient_sets(spark.createDataFrame([_row(url, 1, ingredients=x) for url, x in recipes], FIELDS)))
+    assert [(items, n, round(pct, 6), round(lift, 6)) for items, n, pct, lift in got] == [(["egg", "salt"], 2, 66.666667, 1.5)]
